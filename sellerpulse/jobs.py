@@ -138,7 +138,7 @@ def fba_flag(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame
 
 
 def normalize_salesperson(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
-    assign = L.read_table(spark, tables, "account_assign")
+    assign = L.read_table(spark, tables, "account_assign", config)
     return assign.select(
         "performance", rules.fold_salesperson(F.col("performance")).alias("salesperson"))
 
@@ -235,18 +235,16 @@ def _ebay_lines(spark, tables, config) -> DataFrame:
 def attribute_by_account(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """Non-eBay lines credited to their account's owner for the assignment month."""
     inputs = _inputs(spark, tables, config)
-    inputs.sides.add("account_owners", inputs.account_owners())
     credited = attribution.attribute_by_account(
-        _non_ebay_lines(spark, tables, config), inputs.sides.side("account_owners"))
+        _non_ebay_lines(spark, tables, config), inputs.side("account_owners"))
     return credited.select("order_code", "platform", "account", "sku", "owner")
 
 
 def attribute_by_site_sku(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """eBay lines of configured sites credited to the SKU's owner on that site."""
     inputs = _inputs(spark, tables, config)
-    inputs.sides.add("product_owners", inputs.product_owners())
     credited = attribution.attribute_by_site_sku(
-        _ebay_lines(spark, tables, config), inputs.sides.side("product_owners"))
+        _ebay_lines(spark, tables, config), inputs.side("product_owners"))
     return credited.select("order_code", "site", "sku", "owner")
 
 
@@ -254,13 +252,11 @@ def union_lines(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFr
     """Per-platform and per-site credited lines stacked by column name."""
     cols = ["order_code", "platform", "account", "site", "sku", "owner"]
     inputs = _inputs(spark, tables, config)
-    owners = inputs.sides.add("account_owners", inputs.account_owners()) \
-        .add("product_owners", inputs.product_owners())
-    owners.measure("account_owners", "product_owners")
+    inputs.measure("account_owners", "product_owners")
     by_account = attribution.attribute_by_account(
-        _non_ebay_lines(spark, tables, config), owners.side("account_owners"))
+        _non_ebay_lines(spark, tables, config), inputs.side("account_owners"))
     by_site = attribution.attribute_by_site_sku(
-        _ebay_lines(spark, tables, config), owners.side("product_owners"))
+        _ebay_lines(spark, tables, config), inputs.side("product_owners"))
     return by_account.select(*cols).unionByName(by_site.select(*cols))
 
 

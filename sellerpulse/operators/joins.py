@@ -1,53 +1,65 @@
 """Joining order lines to lookups, with a checked choice of join strategy.
 
 A lookup is shipped whole to every executor (broadcast hash join, no shuffle of
-the order lines) only when its row count has been measured and is within the
-configured limit.  A larger lookup is joined by shuffling both sides on the key;
+the order lines) only when its size is proven to be within the configured row
+limit.  The proof is cheap: every lookup is a filter, projection, distinct or
+unpivot of a few source tables, so it can never hold more rows than those
+tables (times the unpivot width).  The source tables are counted together in
+one Spark job, which reads only their row-group metadata.
+
+A lookup that may be larger is joined by shuffling both sides on the key;
 adaptive execution then splits skewed keys (one account can hold a large share
 of all lines) and may still switch to a broadcast once real sizes are known.
-
-Sizes are measured by one Spark job for all lookups of a plan, so the check
-costs a single small scan of each lookup and nothing on the order lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job."""
+    if not frames:
+        return {}
+    parts = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+             for name, frame in frames.items()]
+    return {row["name"]: row["rows"] for row in reduce(DataFrame.unionByName, parts).collect()}
+
+
 class LookupSides:
-    """Lookups of one plan with their measured sizes and chosen join strategy."""
+    """Lookups of one plan with proven row bounds and the join strategy they allow.
+
+    ``count_tables`` returns the row counts of named source tables; each lookup
+    declares its bound as ``{table: multiplier}``.
+    """
 
-    def __init__(self, row_limit: int):
+    def __init__(self, row_limit: int, count_tables: Callable[[list[str]], dict[str, int]]):
         self.row_limit = row_limit
+        self._count_tables = count_tables
         self._frames: dict[str, DataFrame] = {}
-        self._rows: dict[str, int] = {}
+        self._bounds: dict[str, dict[str, int]] = {}
 
-    def add(self, name: str, frame: DataFrame) -> "LookupSides":
+    def add(self, name: str, frame: DataFrame, bound: dict[str, int]) -> "LookupSides":
         self._frames[name] = frame
+        self._bounds[name] = dict(bound)
         return self
 
-    def measure(self, *names: str) -> dict[str, int]:
-        """Row counts of the named lookups, computed together in one job."""
-        todo = [n for n in (names or self._frames) if n not in self._rows]
-        if todo:
-            parts = [
-                self._frames[n].agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(n).alias("name"), "rows")
-                for n in todo
-            ]
-            for row in reduce(DataFrame.unionByName, parts).collect():
-                self._rows[row["name"]] = row["rows"]
-        return {n: self._rows[n] for n in (names or self._frames)}
+    def row_bounds(self, *names: str) -> dict[str, int]:
+        """Upper bounds of the named lookups' row counts (all lookups if none named)."""
+        names = names or tuple(self._frames)
+        tables = sorted({t for n in names for t in self._bounds[n]})
+        counts = self._count_tables(tables)
+        return {n: sum(counts[t] * k for t, k in self._bounds[n].items()) for n in names}
 
     def is_broadcast(self, name: str) -> bool:
-        return self.measure(name)[name] <= self.row_limit
+        return self.row_bounds(name)[name] <= self.row_limit
 
     def side(self, name: str) -> DataFrame:
-        """The lookup, marked for broadcast only if it is measured small enough."""
+        """The lookup, marked for broadcast only if its bound is within the limit."""
         frame = self._frames[name]
         return F.broadcast(frame) if self.is_broadcast(name) else frame
 

@@ -15,7 +15,7 @@ from sellerpulse import config as C
 from sellerpulse.functions import rules
 from sellerpulse.functions.calendar import prior_cutoff
 from sellerpulse.operators import attribution, tagging
-from sellerpulse.operators.joins import LookupSides
+from sellerpulse.operators.joins import LookupSides, count_rows
 from sellerpulse.sources import lookups as L
 from sellerpulse.sources.orders import period_lines
 
@@ -31,14 +31,21 @@ class RunInputs:
         self.tables = tables
         self.config = config
         self._cache: dict[str, DataFrame] = {}
-        self.sides = LookupSides(config.broadcast_row_limit)
+        self._rows: dict[str, int] = {}
+        self.sides = LookupSides(config.broadcast_row_limit, self.table_rows)
         self._sides_built = False
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = L.read_table(self.spark, self.tables, name)
+            self._cache[name] = L.read_table(self.spark, self.tables, name, self.config)
         return self._cache[name]
 
+    def table_rows(self, names) -> dict[str, int]:
+        """Row counts of source tables, counted together once per run."""
+        todo = [n for n in names if n not in self._rows]
+        self._rows.update(count_rows({n: self.table(n) for n in todo}))
+        return {n: self._rows[n] for n in names}
+
     # Lookups as the business defines them.
     def account_owners(self) -> DataFrame:
         return L.account_owners_for(self.table("account_assign"), self.config)
@@ -65,15 +72,21 @@ class RunInputs:
     def _build_sides(self) -> None:
         if self._sides_built:
             return
-        self.sides.add("aged", tagging.aged_side(self.aged_list()))
-        self.sides.add("launch", tagging.launch_side(self.launch_list()))
+        lists = {"sku_lists": 1}
+        sites = len(self.config.ebay_sites)
+        self.sides.add("aged", tagging.aged_side(self.aged_list()), lists)
+        self.sides.add("launch", tagging.launch_side(self.launch_list()), lists)
         self.sides.add("clearance", tagging.clearance_side(
-            L.clearance_starts(self.clearance_schedule())))
+            L.clearance_starts(self.clearance_schedule())), {"clearance_items": 1})
         for period in (C.CURRENT, C.PRIOR):
-            self.sides.add(f"new_dev_{period}", tagging.new_dev_side(self.new_dev_list(), period))
+            self.sides.add(f"new_dev_{period}",
+                           tagging.new_dev_side(self.new_dev_list(), period), lists)
         self.sides.add("owners", attribution.owner_side(
-            self.account_owners(), self.product_owners(), self.config))
-        self.sides.add("titles", attribution.titles_side(self.product_titles()))
+            self.account_owners(), self.product_owners(), self.config),
+            {"account_assign": 1, "product": sites})
+        self.sides.add("account_owners", self.account_owners(), {"account_assign": 1})
+        self.sides.add("product_owners", self.product_owners(), {"product": sites})
+        self.sides.add("titles", attribution.titles_side(self.product_titles()), {"product": 1})
         self._sides_built = True
 
     def side(self, name: str) -> DataFrame:
@@ -81,8 +94,9 @@ class RunInputs:
         return self.sides.side(name)
 
     def measure(self, *names: str) -> dict[str, int]:
+        """Row bounds of the named lookups, from one count of their source tables."""
         self._build_sides()
-        return self.sides.measure(*names)
+        return self.sides.row_bounds(*names)
 
     def period_lines(self, period: str) -> DataFrame:
         """Typed lines of the configured platforms, test SKUs and unmapped sites gone."""

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from sellerpulse import config as C
 from sellerpulse.functions.calendar import assignment_month
 from sellerpulse.functions.parsing import parse_timestamp
-from sellerpulse.sources.tables import as_source
+from sellerpulse.sources.tables import as_source, text_columns
 
 
-def read_table(spark: SparkSession, tables, name: str) -> DataFrame:
-    return as_source(tables).read(spark, name)
+def read_table(spark: SparkSession, tables, name: str,
+               config: C.RunConfig = C.DEFAULT_CONFIG) -> DataFrame:
+    """A lookup table; the product master is read with the configured site columns."""
+    source = as_source(tables)
+    if name == "product":
+        return source.read(spark, name, schema=text_columns(
+            "productSku", "productTitle", *dict.fromkeys(config.site_columns.values())))
+    return source.read(spark, name)
 
 
 def account_owners(account_assign: DataFrame, month: str) -> DataFrame:

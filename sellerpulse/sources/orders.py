@@ -59,9 +59,23 @@ def coerce_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_if_narrow(lines: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer partitions than there are cores.
+
+    A single-partition database read or one large unsplittable file would
+    otherwise push every later step through one task.  A wide scan, the normal
+    case for large tables, is left alone, so this never adds a shuffle there.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() * 2 <= cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_orders(spark: SparkSession, tables, period: str) -> DataFrame:
     """All rows of one period's order table, columns bound by position, as text."""
-    return bind_order_schema(as_source(tables).read(spark, C.PERIOD_TABLES[period]))
+    raw = bind_order_schema(as_source(tables).read(spark, C.PERIOD_TABLES[period]))
+    return spread_if_narrow(raw)
 
 
 def scan_orders(spark: SparkSession, tables, period: str, config: C.RunConfig) -> DataFrame:

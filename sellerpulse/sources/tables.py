@@ -11,10 +11,26 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 FILE_FORMATS = ("parquet", "orc", "csv")
 
 
+def text_columns(*names: str) -> StructType:
+    return StructType([StructField(n, StringType(), True) for n in names])
+
+
+# Layouts of the lookup tables, all text as exported.  Order tables have no
+# fixed names (they are bound by position), so their layout is read from the file.
+LOOKUP_SCHEMAS = {
+    "account_assign": text_columns("platform", "account", "performance", "createtime"),
+    "product": text_columns("productSku", "productTitle", "uk_owner", "us_owner", "de_owner"),
+    "sku_lists": text_columns("list_name", "scope", "item_key"),
+    "clearance_batches": text_columns("batch", "starts_at"),
+    "clearance_items": text_columns("batch", "sku"),
+}
+
+
 @dataclass(frozen=True)
 class TableSource:
     """A set of named tables: files ``<root>/<name>.<format>`` or a JDBC database.
@@ -28,8 +44,10 @@ class TableSource:
     format: str = "parquet"
     options: dict = field(default_factory=dict)
     partition_predicates: dict = field(default_factory=dict)
+    # Known layouts skip schema discovery; a table missing here is inspected.
+    schemas: dict = field(default_factory=lambda: dict(LOOKUP_SCHEMAS))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         if self.format == "jdbc":
             predicates = self.partition_predicates.get(name)
             if predicates:
@@ -39,6 +57,9 @@ class TableSource:
         if self.format not in FILE_FORMATS:
             raise ValueError(f"unsupported table format {self.format!r}")
         reader = spark.read.options(**self.options)
+        schema = schema or self.schemas.get(name)
+        if schema is not None:
+            reader = reader.schema(schema)
         path = f"{self.root.rstrip('/')}/{name}.{self.format}"
         if self.format == "csv":
             # Exports are text: every column is read as a string, never inferred.

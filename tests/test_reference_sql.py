@@ -4,6 +4,8 @@ import pytest
 
 from conftest import assert_same_bag, data_dir, duck_for
 from sellerpulse import jobs
+from sellerpulse.functions import rules_sql
+from sellerpulse.operators import attribution_sql, tagging_sql
 from sellerpulse.plans import lines_sql, reports_sql, segments_sql
 from sellerpulse.sources import lookups_sql, orders_sql
 
@@ -22,6 +24,24 @@ CASES = {
     "new_dev_list": (jobs.new_dev_list, lookups_sql.NEW_DEV_LIST_SQL),
     "aged_list": (jobs.aged_list, lookups_sql.AGED_LIST_SQL),
     "clearance_schedule": (jobs.clearance_schedule, lookups_sql.CLEARANCE_SCHEDULE_SQL),
+    "zero_refund_revenue": (jobs.zero_refund_revenue, rules_sql.ZERO_REFUND_REVENUE_SQL),
+    "zero_resend_cost": (jobs.zero_resend_cost, rules_sql.ZERO_RESEND_COST_SQL),
+    "goods_value": (jobs.goods_value, rules_sql.GOODS_VALUE_SQL),
+    "warehouse_origin": (jobs.warehouse_origin, rules_sql.WAREHOUSE_ORIGIN_SQL),
+    "fba_flag": (jobs.fba_flag, rules_sql.FBA_FLAG_SQL),
+    "normalize_salesperson": (jobs.normalize_salesperson, rules_sql.NORMALIZE_SALESPERSON_SQL),
+    "reporting_calendar": (jobs.reporting_calendar, rules_sql.REPORTING_CALENDAR_SQL),
+    "tag_aged_by_sku": (jobs.tag_aged_by_sku, tagging_sql.TAG_AGED_BY_SKU_SQL),
+    "tag_aged_by_warehouse_sku": (jobs.tag_aged_by_warehouse_sku,
+                                  tagging_sql.TAG_AGED_BY_WAREHOUSE_SKU_SQL),
+    "tag_launch": (jobs.tag_launch, tagging_sql.TAG_LAUNCH_SQL),
+    "tag_clearance": (jobs.tag_clearance, tagging_sql.TAG_CLEARANCE_SQL),
+    "tag_new_dev": (jobs.tag_new_dev, tagging_sql.TAG_NEW_DEV_SQL),
+    "stock_class": (jobs.stock_class, tagging_sql.STOCK_CLASS_SQL),
+    "attribute_by_account": (jobs.attribute_by_account, attribution_sql.ATTRIBUTE_BY_ACCOUNT_SQL),
+    "attribute_by_site_sku": (jobs.attribute_by_site_sku,
+                              attribution_sql.ATTRIBUTE_BY_SITE_SKU_SQL),
+    "union_lines": (jobs.union_lines, attribution_sql.UNION_LINES_SQL),
     "current_period_lines": (jobs.current_period_lines, lines_sql.CURRENT_PERIOD_LINES_SQL),
     "prior_period_lines": (jobs.prior_period_lines, lines_sql.PRIOR_PERIOD_LINES_SQL),
     "prior_period_cutoff": (jobs.prior_period_cutoff, lines_sql.PRIOR_PERIOD_CUTOFF_SQL),
