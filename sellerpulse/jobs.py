@@ -17,10 +17,12 @@ from sellerpulse import config as C
 from sellerpulse.functions import calendar, rules
 from sellerpulse.operators import attribution, tagging
 from sellerpulse.operators.ordering import with_position
+from sellerpulse.plans import flows
 from sellerpulse.plans import lines as P
 from sellerpulse.plans import reports as R
 from sellerpulse.plans import segments as S
 from sellerpulse.sources import lookups as L
+from sellerpulse.sinks.outputs import Outputs, default_outputs
 from sellerpulse.sources import orders as O
 
 Config = C.RunConfig
@@ -377,6 +379,58 @@ def report_order(spark: SparkSession, tables, config: Config = DEFAULT) -> DataF
     return with_position(report, ["salesperson", "stock_class"])
 
 
+# Writing outputs ------------------------------------------------------------
+
+def _outputs(spark, outputs: Outputs | None) -> Outputs:
+    return outputs or default_outputs(spark)
+
+
+def write_platform_detail(spark: SparkSession, tables, config: Config = DEFAULT,
+                          outputs: Outputs | None = None) -> DataFrame:
+    """Per-platform detail CSVs stamped with the run date; rows per file."""
+    return flows.platform_detail_files(spark, tables, _outputs(spark, outputs), config)
+
+
+def write_all_detail(spark: SparkSession, tables, config: Config = DEFAULT,
+                     outputs: Outputs | None = None) -> DataFrame:
+    """The all-platform detail CSV with titles, read back."""
+    return flows.all_detail_file(spark, tables, _outputs(spark, outputs), config)
+
+
+def write_reports(spark: SparkSession, tables, config: Config = DEFAULT,
+                  outputs: Outputs | None = None) -> DataFrame:
+    """The six report CSVs; rows and header flag per file."""
+    return flows.write_reports(spark, tables, _outputs(spark, outputs), config)
+
+
+def replace_statement_table(spark: SparkSession, tables, config: Config = DEFAULT,
+                            outputs: Outputs | None = None) -> DataFrame:
+    """The statement table after replacing its content with the projected lines."""
+    return flows.replace_statement(spark, tables, _outputs(spark, outputs), config)
+
+
+def publish_statement(spark: SparkSession, tables, config: Config = DEFAULT,
+                      outputs: Outputs | None = None) -> DataFrame:
+    """Publish titled current lines to the statement table; its content after the run."""
+    return flows.replace_statement(spark, tables, _outputs(spark, outputs), config)
+
+
+def current_period_reports(spark: SparkSession, tables, config: Config = DEFAULT,
+                           outputs: Outputs | None = None) -> DataFrame:
+    return flows.current_period_reports(spark, tables, _outputs(spark, outputs), config)
+
+
+def prior_period_reports(spark: SparkSession, tables, config: Config = DEFAULT,
+                         outputs: Outputs | None = None) -> DataFrame:
+    return flows.prior_period_reports(spark, tables, _outputs(spark, outputs), config)
+
+
+def daily_performance_run(spark: SparkSession, tables, config: Config = DEFAULT,
+                          outputs: Outputs | None = None) -> DataFrame:
+    """The whole daily job; one row per written output with its row count."""
+    return flows.daily_performance_run(spark, tables, _outputs(spark, outputs), config)
+
+
 def run_config(as_of: _dt.date | None = None, **overrides) -> Config:
     """A RunConfig with the standard defaults and the given changes."""
     base = DEFAULT if as_of is None else DEFAULT.with_as_of(as_of)

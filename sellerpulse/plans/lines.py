@@ -17,7 +17,7 @@ from sellerpulse.functions.calendar import prior_cutoff
 from sellerpulse.operators import attribution, tagging
 from sellerpulse.operators.joins import LookupSides, count_rows
 from sellerpulse.sources import lookups as L
-from sellerpulse.sources.orders import period_lines
+from sellerpulse.sources.orders import filtered_lines, period_lines
 
 CURRENT_COLUMNS = C.ORDER_COLUMNS + ("stock_class", "dev_flag", "goods_value", "salesperson")
 PRIOR_COLUMNS = C.ORDER_COLUMNS + ("dev_flag", "salesperson")
@@ -103,10 +103,17 @@ class RunInputs:
         return period_lines(self.spark, self.tables, period, self.config)
 
 
-def current_lines(inputs: RunInputs) -> DataFrame:
-    """Current lines with stock class, developer flag, goods value and raw owner."""
+def current_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
+    """Current lines with stock class, developer flag, goods value and raw owner.
+
+    ``raw`` are bound text lines to enrich instead of the current order table,
+    such as a stream of new lines.
+    """
     inputs.measure("aged", "launch", "clearance", "new_dev_current", "owners")
-    lines = inputs.period_lines(C.CURRENT)
+    if raw is None:
+        lines = inputs.period_lines(C.CURRENT)
+    else:
+        lines = filtered_lines(raw, inputs.config)
     lines = lines.withColumns({
         "revenue": rules.zero_refund_revenue(F.col("order_type"), F.col("revenue")),
         "avg_purchase_price": rules.zero_resend_cost(F.col("order_type"),
@@ -147,8 +154,8 @@ def with_salesperson(lines: DataFrame) -> DataFrame:
     return lines.select(*cols, rules.fold_salesperson(F.col("owner")).alias("salesperson"))
 
 
-def current_period_lines(inputs: RunInputs) -> DataFrame:
-    return with_salesperson(current_lines(inputs))
+def current_period_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
+    return with_salesperson(current_lines(inputs, raw))
 
 
 def prior_period_lines(inputs: RunInputs) -> DataFrame:

@@ -101,14 +101,18 @@ def _tagged(lines: DataFrame, period: str, columns) -> DataFrame:
     return lines.select(F.lit(period).alias("period"), *columns)
 
 
-def developer_report(current: DataFrame, prior: DataFrame) -> DataFrame:
-    """Newly developed products per (period, developer), both periods in one pass."""
-    cols = ["developer", "dev_flag", "profit", "revenue"]
-    both = _tagged(current, C.CURRENT, cols).unionByName(_tagged(prior, C.PRIOR, cols))
-    return (both.where((F.col("dev_flag") == C.NEW_DEV) & F.col("developer").isNotNull())
-            .groupBy("period", "developer")
+def developer_totals(lines: DataFrame, period: str) -> DataFrame:
+    """Newly developed products per developer, for one period's lines."""
+    return (lines.where((F.col("dev_flag") == C.NEW_DEV) & F.col("developer").isNotNull())
+            .groupBy("developer")
             .agg(_double(sum_or_zero(F.col("profit")), "profit"),
-                 _double(sum_or_zero(F.col("revenue")), "revenue")))
+                 _double(sum_or_zero(F.col("revenue")), "revenue"))
+            .select(F.lit(period).alias("period"), "developer", "profit", "revenue"))
+
+
+def developer_report(current: DataFrame, prior: DataFrame) -> DataFrame:
+    """Newly developed products per (period, developer)."""
+    return developer_totals(current, C.CURRENT).unionByName(developer_totals(prior, C.PRIOR))
 
 
 def salesperson_period_comparison(current: DataFrame, prior: DataFrame) -> DataFrame:

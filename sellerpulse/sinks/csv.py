@@ -12,7 +12,7 @@ size is written in parallel; small reports are written as a single part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -31,43 +31,46 @@ _COMMON = {
 }
 
 
-def _with_bom_header(frame: DataFrame) -> DataFrame:
-    first = frame.columns[0]
+def _with_bom_header(frame: DataFrame, partition_by=()) -> DataFrame:
+    first = next(c for c in frame.columns if c not in partition_by)
     return frame.withColumnRenamed(first, BOM + first)
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = True, partition_by=(),
-              sort_by=(), single_part: bool = False, dynamic: bool = False) -> None:
+              sort_by=(), single_part: bool = False, dynamic: bool = False) -> int:
     """Write ``frame`` as CSV under ``path``, replacing what was there.
 
     ``partition_by`` writes one sub-folder per value; with ``dynamic`` only the
     sub-folders being written are replaced.  ``single_part`` with ``sort_by``
-    writes one sorted part (for small reports).
+    writes one sorted part (for small reports).  Returns the rows written,
+    counted by the write job itself.
     """
-    out = frame
-    if single_part:
-        out = out.repartition(1)
+    if header:
+        out = frame
+        if single_part:
+            out = out.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-    elif sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    if header:
-        out = _with_bom_header(out)
+        out = _with_bom_header(out, partition_by)
     else:
-        if not single_part:
+        if not single_part or partition_by:
             raise ValueError("a headerless CSV carries its mark on the first row: use single_part")
-        first = out.columns[0]
+        first = frame.columns[0]
         order = [F.col(c) for c in sort_by] or [F.lit(1)]
-        marked = F.when(F.row_number().over(Window.orderBy(*order)) == 1,
-                        F.concat(F.lit(BOM), F.col(first).cast("string")))
-        out = out.withColumn(first, F.coalesce(marked, F.col(first).cast("string")))
-        out = out.repartition(1).sortWithinPartitions(*sort_by) if sort_by else out
+        numbered = frame.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+        text = F.col(first).cast("string")
+        out = (numbered.withColumn(first, F.when(F.col("_pos") == 1, F.concat(F.lit(BOM), text))
+                                   .otherwise(text))
+               .coalesce(1).sortWithinPartitions("_pos").drop("_pos"))
+    observation = Observation()
+    out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite").options(**_COMMON).option("header", str(header).lower())
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+    return observation.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, header: bool = True) -> DataFrame:
@@ -84,7 +87,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, header: bool
     return raw.withColumn(first.name, unmarked)
 
 
-def read_header(spark: SparkSession, path: str) -> str | None:
-    """The first line of the first part of a written CSV folder, mark included."""
-    lines = spark.read.text(path).where(F.col("value").startswith(BOM)).limit(1).collect()
-    return lines[0]["value"] if lines else None
+def first_lines(spark: SparkSession, paths: list[str], head_bytes: int = 65536) -> dict:
+    """The first line of the first part file of each CSV folder, mark included.
+
+    Text readers drop the byte-order mark, so the leading bytes of the files are
+    read as binary, for all folders in one job; only ``head_bytes`` of each
+    file leave the executors.  Folders are told apart by their last name.
+    """
+    heads = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+             .load(list(paths))
+             .select("path", F.substring("content", 1, head_bytes).alias("head"))
+             .collect())
+    first: dict[str, str] = {}
+    for row in sorted(heads, key=lambda r: r["path"]):
+        folder = row["path"].rsplit("/", 2)[-2]
+        first.setdefault(folder, bytes(row["head"]).decode("utf-8", "replace").split("\n", 1)[0])
+    return {path: first.get(path.rstrip("/").rsplit("/", 1)[-1]) for path in paths}

@@ -32,9 +32,12 @@ class JdbcTable:
         props = {"preferTimestampNTZ": "true", **self.properties}
         return spark.read.jdbc(self.url, self.table, properties=props)
 
-    def replace(self, frame: DataFrame) -> None:
-        """Truncate the table and insert ``frame``, which is computed first."""
-        ready = reliable_checkpoint(frame)
+    def replace(self, frame: DataFrame, materialized: bool = False) -> None:
+        """Truncate the table and insert ``frame``, which is computed first.
+
+        ``materialized`` says the caller has already checkpointed ``frame``.
+        """
+        ready = frame if materialized else reliable_checkpoint(frame)
         if self.write_partitions:
             ready = ready.repartition(self.write_partitions)
         (ready.write.mode("overwrite")

@@ -83,10 +83,17 @@ def scan_orders(spark: SparkSession, tables, period: str, config: C.RunConfig) -
     return select_platforms(read_orders(spark, tables, period), config.platforms)
 
 
+def filtered_lines(raw: DataFrame, config: C.RunConfig) -> DataFrame:
+    """Bound text lines of the configured platforms, test SKUs and unmapped sites
+    gone, then typed.  Works on a batch read and on a stream alike."""
+    kept = drop_unconfigured_sites(drop_excluded_skus(select_platforms(raw, config.platforms)),
+                                   config)
+    return coerce_types(kept)
+
+
 def period_lines(spark: SparkSession, tables, period: str, config: C.RunConfig) -> DataFrame:
     """Filtered and typed lines of one period, before any business rule."""
-    raw = scan_orders(spark, tables, period, config)
-    return coerce_types(drop_unconfigured_sites(drop_excluded_skus(raw), config))
+    return filtered_lines(read_orders(spark, tables, period), config)
 
 
 def unparsable_values(orders: DataFrame, table_name: str) -> DataFrame:

@@ -66,6 +66,18 @@ class TableSource:
             return reader.option("header", "true").option("inferSchema", "false").csv(path)
         return reader.format(self.format).load(path)
 
+    def stream_path(self, name: str) -> str:
+        """A path pattern a file stream can watch for the table's files.
+
+        The pattern matches the table's folder or single file by its exact name.
+        """
+        if self.format == "jdbc":
+            raise ValueError("a database table cannot be read as a file stream")
+        return f"{self.root.rstrip('/')}/{name}.{self.format[:-1]}[{self.format[-1]}]"
+
+    def layout(self, spark: SparkSession, name: str) -> StructType:
+        return self.read(spark, name).schema
+
 
 def as_source(tables) -> TableSource:
     """Accept a TableSource or a folder path of Parquet tables."""
