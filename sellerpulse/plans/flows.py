@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from sellerpulse import config as C
 from sellerpulse.functions.calendar import file_stamp
@@ -117,9 +117,11 @@ def write_segments(segments: DataFrame, period: str, outputs: Outputs) -> int:
                      partition_by=["period_label"], dynamic=(period == C.PRIOR))
 
 
-SEGMENT_FILE_SCHEMA = StructType.fromDDL(
-    "segment string, segment_rank int, profit double, revenue double, refund_profit double, "
-    "period_label string")
+SEGMENT_FILE_SCHEMA = StructType([
+    StructField("segment", StringType(), True), StructField("segment_rank", IntegerType(), True),
+    StructField("profit", DoubleType(), True), StructField("revenue", DoubleType(), True),
+    StructField("refund_profit", DoubleType(), True), StructField("period_label", StringType(), True),
+])
 
 
 def read_segments(spark: SparkSession, outputs: Outputs) -> DataFrame:
