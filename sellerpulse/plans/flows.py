@@ -260,7 +260,9 @@ def platform_detail_files(spark: SparkSession, tables, outputs: Outputs,
     detail = write_platform_detail(owned, outputs, config)
     schema = StructType([f for f in detail.schema.fields if f.name != "file_name"]
                         + [StructField("file_name", StringType(), True)])
-    return platform_detail_stats(read_platform_detail(spark, outputs, schema))
+    written = read_platform_detail(spark, outputs, schema).where(
+        F.col("file_name").endswith(file_stamp(config.as_of)))
+    return platform_detail_stats(written)
 
 
 def all_detail_file(spark: SparkSession, tables, outputs: Outputs,
