@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerpulse import config as C
-from sellerpulse.operators.joins import left_lookup
+from sellerpulse.operators.joins import left_lookup, left_lookup_on
 
 _ACCOUNT = "account"
 _SITE = "site"
-_KEYS = ["_owner_kind", "_owner_k1", "_owner_k2"]
 
 
 def owner_side(account_owners: DataFrame, product_owners: DataFrame,
@@ -38,15 +37,19 @@ def owner_side(account_owners: DataFrame, product_owners: DataFrame,
     return by_account.unionByName(by_site)
 
 
+def join_owners(lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add ``owner`` (and the side's key columns); ``owners`` is :func:`owner_side`."""
+    on_ebay = F.col("platform").eqNullSafe(C.EBAY)
+    return left_lookup_on(lines, owners, [
+        (F.when(on_ebay, _SITE).otherwise(_ACCOUNT), "_owner_kind"),
+        (F.when(on_ebay, F.col("site")).otherwise(F.col("platform")), "_owner_k1"),
+        (F.when(on_ebay, F.col("sku")).otherwise(F.col("account")), "_owner_k2"),
+    ])
+
+
 def attribute_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``owner`` to every line; ``owners`` comes from :func:`owner_side`."""
-    on_ebay = F.col("platform").eqNullSafe(C.EBAY)
-    keyed = lines.withColumns({
-        "_owner_kind": F.when(on_ebay, _SITE).otherwise(_ACCOUNT),
-        "_owner_k1": F.when(on_ebay, F.col("site")).otherwise(F.col("platform")),
-        "_owner_k2": F.when(on_ebay, F.col("sku")).otherwise(F.col("account")),
-    })
-    return left_lookup(keyed, owners, _KEYS).drop(*_KEYS)
+    return join_owners(lines, owners).select(*[lines[c] for c in lines.columns], "owner")
 
 
 def attribute_by_account(lines: DataFrame, account_owners: DataFrame) -> DataFrame:
@@ -75,5 +78,5 @@ def titles_side(titles: DataFrame) -> DataFrame:
 
 def attach_titles(lines: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``product_title``; a SKU listed twice in the product master gives two rows."""
-    keyed = lines.withColumn("_title_sku", F.col("sku"))
-    return left_lookup(keyed, titles, ["_title_sku"]).drop("_title_sku")
+    joined = left_lookup_on(lines, titles, [(F.col("sku"), "_title_sku")])
+    return joined.select(*[lines[c] for c in lines.columns], "product_title")

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 
 def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several tables in one job."""
+    """Row counts of several tables in one job: one scan stage, one tiny shuffle."""
     if not frames:
         return {}
-    parts = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
-             for name, frame in frames.items()]
-    return {row["name"]: row["rows"] for row in reduce(DataFrame.unionByName, parts).collect()}
+    tagged = [frame.select(F.lit(name).alias("name")) for name, frame in frames.items()]
+    counted = reduce(DataFrame.union, tagged).groupBy("name").count().collect()
+    rows = {row["name"]: row["count"] for row in counted}
+    return {name: rows.get(name, 0) for name in frames}
 
 
 class LookupSides:
@@ -40,17 +41,24 @@ class LookupSides:
     def __init__(self, row_limit: int, count_tables: Callable[[list[str]], dict[str, int]]):
         self.row_limit = row_limit
         self._count_tables = count_tables
+        self._builders: dict[str, Callable[[], DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._bounds: dict[str, dict[str, int]] = {}
 
-    def add(self, name: str, frame: DataFrame, bound: dict[str, int]) -> "LookupSides":
-        self._frames[name] = frame
+    def add(self, name: str, build: Callable[[], DataFrame], bound: dict[str, int]) -> "LookupSides":
+        """Register a lookup; ``build`` makes its DataFrame when it is first joined."""
+        self._builders[name] = build
         self._bounds[name] = dict(bound)
         return self
 
+    def frame(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._builders[name]()
+        return self._frames[name]
+
     def row_bounds(self, *names: str) -> dict[str, int]:
         """Upper bounds of the named lookups' row counts (all lookups if none named)."""
-        names = names or tuple(self._frames)
+        names = names or tuple(self._builders)
         tables = sorted({t for n in names for t in self._bounds[n]})
         counts = self._count_tables(tables)
         return {n: sum(counts[t] * k for t, k in self._bounds[n].items()) for n in names}
@@ -60,13 +68,26 @@ class LookupSides:
 
     def side(self, name: str) -> DataFrame:
         """The lookup, marked for broadcast only if its bound is within the limit."""
-        frame = self._frames[name]
+        frame = self.frame(name)
         return F.broadcast(frame) if self.is_broadcast(name) else frame
 
     def strategies(self) -> dict[str, str]:
-        return {n: ("broadcast" if self.is_broadcast(n) else "shuffle") for n in self._frames}
+        return {n: ("broadcast" if self.is_broadcast(n) else "shuffle") for n in self._builders}
 
 
 def left_lookup(lines: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
     """Left equi-join on named keys: every line is kept, null keys never match."""
     return lines.join(side, keys, "left")
+
+
+def left_lookup_on(lines: DataFrame, side: DataFrame, pairs) -> DataFrame:
+    """Left equi-join of line expressions to side columns, given as (expr, column) pairs.
+
+    The line-side keys may be computed; Spark hashes them like plain columns.
+    Side column names must not occur among the lines' columns.
+    """
+    condition = None
+    for expr, column in pairs:
+        test = expr == side[column]
+        condition = test if condition is None else condition & test
+    return lines.join(side, condition, "left")

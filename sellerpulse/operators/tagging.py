@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerpulse import config as C
 from sellerpulse.functions import rules
-from sellerpulse.operators.joins import left_lookup
+from sellerpulse.operators.joins import left_lookup_on
 
 
 def _on(platform: Column, name: str) -> Column:
@@ -26,46 +26,34 @@ def aged_side(aged: DataFrame) -> DataFrame:
                        F.lit(True).alias("_aged_hit"))
 
 
-def tag_aged(lines: DataFrame, aged: DataFrame) -> DataFrame:
-    """is_aged: Amazon lines by warehouse + SKU on the Amazon list, others by SKU.
+def join_aged(lines: DataFrame, aged: DataFrame) -> DataFrame:
+    """Add ``_aged_hit``: Amazon lines by warehouse + SKU, others by SKU.
 
     ``aged`` is the output of :func:`aged_side`.
     """
     on_amazon = _on(F.col("platform"), C.AMAZON)
-    keyed = lines.withColumns({
-        "_aged_scope": F.when(on_amazon, C.AGED_SCOPE_AMAZON).otherwise(C.AGED_SCOPE_OTHER),
-        "_aged_key": F.when(on_amazon, F.concat(F.col("warehouse"), F.col("sku")))
-                      .otherwise(F.col("sku")),
-    })
-    return (left_lookup(keyed, aged, ["_aged_scope", "_aged_key"])
-            .withColumn("is_aged", F.coalesce(F.col("_aged_hit"), F.lit(False)))
-            .drop("_aged_scope", "_aged_key", "_aged_hit"))
+    scope = F.when(on_amazon, C.AGED_SCOPE_AMAZON).otherwise(C.AGED_SCOPE_OTHER)
+    key = F.when(on_amazon, F.concat(F.col("warehouse"), F.col("sku"))).otherwise(F.col("sku"))
+    return left_lookup_on(lines, aged, [(scope, "_aged_scope"), (key, "_aged_key")])
 
 
 def launch_side(launch: DataFrame) -> DataFrame:
     return launch.select(F.col("sku").alias("_launch_sku"), F.lit(True).alias("_launch_hit"))
 
 
-def tag_launch(lines: DataFrame, launch: DataFrame) -> DataFrame:
-    """is_launch: a Wish line whose SKU is on the launch list."""
-    keyed = lines.withColumn(
-        "_launch_sku", F.when(_on(F.col("platform"), C.WISH), F.col("sku")))
-    return (left_lookup(keyed, launch, ["_launch_sku"])
-            .withColumn("is_launch", F.coalesce(F.col("_launch_hit"), F.lit(False)))
-            .drop("_launch_sku", "_launch_hit"))
+def join_launch(lines: DataFrame, launch: DataFrame) -> DataFrame:
+    """Add ``_launch_hit``: a Wish line whose SKU is on the launch list."""
+    key = F.when(_on(F.col("platform"), C.WISH), F.col("sku"))
+    return left_lookup_on(lines, launch, [(key, "_launch_sku")])
 
 
 def clearance_side(starts: DataFrame) -> DataFrame:
     return starts.select(F.col("sku").alias("_clr_sku"), "clearance_start")
 
 
-def tag_clearance(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """is_clearance: the SKU entered an active batch at or before the payment time."""
-    keyed = lines.withColumn("_clr_sku", F.col("sku"))
-    return (left_lookup(keyed, starts, ["_clr_sku"])
-            .withColumn("is_clearance",
-                        F.coalesce(F.col("paid_at") >= F.col("clearance_start"), F.lit(False)))
-            .drop("_clr_sku", "clearance_start"))
+def join_clearance(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``clearance_start``, the SKU's earliest active clearance start."""
+    return left_lookup_on(lines, starts, [(F.col("sku"), "_clr_sku")])
 
 
 def new_dev_side(new_dev: DataFrame, period: str) -> DataFrame:
@@ -73,12 +61,45 @@ def new_dev_side(new_dev: DataFrame, period: str) -> DataFrame:
             .select(F.col("sku").alias("_dev_sku"), F.lit(True).alias("_dev_hit")))
 
 
+def join_new_dev(lines: DataFrame, new_dev: DataFrame) -> DataFrame:
+    """Add ``_dev_hit`` from the period's list of newly developed SKUs."""
+    return left_lookup_on(lines, new_dev, [(F.col("sku"), "_dev_sku")])
+
+
+def is_aged() -> Column:
+    return F.coalesce(F.col("_aged_hit"), F.lit(False))
+
+
+def is_launch() -> Column:
+    return F.coalesce(F.col("_launch_hit"), F.lit(False))
+
+
+def is_clearance() -> Column:
+    return F.coalesce(F.col("paid_at") >= F.col("clearance_start"), F.lit(False))
+
+
+def dev_flag() -> Column:
+    return F.when(F.col("_dev_hit"), C.NEW_DEV).otherwise(C.NOT_NEW_DEV)
+
+
+def _tagged(lines: DataFrame, joined: DataFrame, flag, name: str) -> DataFrame:
+    return joined.select(*[lines[c] for c in lines.columns], flag.alias(name))
+
+
+def tag_aged(lines: DataFrame, aged: DataFrame) -> DataFrame:
+    return _tagged(lines, join_aged(lines, aged), is_aged(), "is_aged")
+
+
+def tag_launch(lines: DataFrame, launch: DataFrame) -> DataFrame:
+    return _tagged(lines, join_launch(lines, launch), is_launch(), "is_launch")
+
+
+def tag_clearance(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    return _tagged(lines, join_clearance(lines, starts), is_clearance(), "is_clearance")
+
+
 def tag_new_dev(lines: DataFrame, new_dev: DataFrame) -> DataFrame:
-    """dev_flag from the period's list of newly developed SKUs."""
-    keyed = lines.withColumn("_dev_sku", F.col("sku"))
-    return (left_lookup(keyed, new_dev, ["_dev_sku"])
-            .withColumn("dev_flag", F.when(F.col("_dev_hit"), C.NEW_DEV).otherwise(C.NOT_NEW_DEV))
-            .drop("_dev_sku", "_dev_hit"))
+    return _tagged(lines, join_new_dev(lines, new_dev), dev_flag(), "dev_flag")
 
 
 def stock_class(is_aged: Column, is_launch: Column, is_clearance: Column,

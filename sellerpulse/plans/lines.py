@@ -74,19 +74,20 @@ class RunInputs:
             return
         lists = {"sku_lists": 1}
         sites = len(self.config.ebay_sites)
-        self.sides.add("aged", tagging.aged_side(self.aged_list()), lists)
-        self.sides.add("launch", tagging.launch_side(self.launch_list()), lists)
-        self.sides.add("clearance", tagging.clearance_side(
+        add = self.sides.add
+        add("aged", lambda: tagging.aged_side(self.aged_list()), lists)
+        add("launch", lambda: tagging.launch_side(self.launch_list()), lists)
+        add("clearance", lambda: tagging.clearance_side(
             L.clearance_starts(self.clearance_schedule())), {"clearance_items": 1})
         for period in (C.CURRENT, C.PRIOR):
-            self.sides.add(f"new_dev_{period}",
-                           tagging.new_dev_side(self.new_dev_list(), period), lists)
-        self.sides.add("owners", attribution.owner_side(
+            add(f"new_dev_{period}",
+                lambda period=period: tagging.new_dev_side(self.new_dev_list(), period), lists)
+        add("owners", lambda: attribution.owner_side(
             self.account_owners(), self.product_owners(), self.config),
             {"account_assign": 1, "product": sites})
-        self.sides.add("account_owners", self.account_owners(), {"account_assign": 1})
-        self.sides.add("product_owners", self.product_owners(), {"product": sites})
-        self.sides.add("titles", attribution.titles_side(self.product_titles()), {"product": 1})
+        add("account_owners", self.account_owners, {"account_assign": 1})
+        add("product_owners", self.product_owners, {"product": sites})
+        add("titles", lambda: attribution.titles_side(self.product_titles()), {"product": 1})
         self._sides_built = True
 
     def side(self, name: str) -> DataFrame:
@@ -107,45 +108,47 @@ def current_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
     """Current lines with stock class, developer flag, goods value and raw owner.
 
     ``raw`` are bound text lines to enrich instead of the current order table,
-    such as a stream of new lines.
+    such as a stream of new lines.  The plan is one chain of left joins to the
+    lookups followed by a single projection of every rule.
     """
     inputs.measure("aged", "launch", "clearance", "new_dev_current", "owners")
-    if raw is None:
-        lines = inputs.period_lines(C.CURRENT)
-    else:
-        lines = filtered_lines(raw, inputs.config)
-    lines = lines.withColumns({
-        "revenue": rules.zero_refund_revenue(F.col("order_type"), F.col("revenue")),
-        "avg_purchase_price": rules.zero_resend_cost(F.col("order_type"),
-                                                     F.col("avg_purchase_price")),
-    })
-    lines = tagging.tag_aged(lines, inputs.side("aged"))
-    lines = tagging.tag_launch(lines, inputs.side("launch"))
-    lines = tagging.tag_clearance(lines, inputs.side("clearance"))
-    lines = tagging.tag_new_dev(lines, inputs.side("new_dev_current"))
-    lines = lines.withColumns({
-        "stock_class": tagging.stock_class(F.col("is_aged"), F.col("is_launch"),
-                                           F.col("is_clearance"), F.col("warehouse")),
-        "goods_value": rules.goods_value(F.col("quantity"), F.col("avg_purchase_price")),
-    })
-    lines = attribution.attribute_lines(lines, inputs.side("owners"))
-    return lines.select(*C.ORDER_COLUMNS, "stock_class", "dev_flag", "goods_value", "owner")
-
-
-def prior_lines(inputs: RunInputs) -> DataFrame:
+    lines = inputs.period_lines(C.CURRENT) if raw is None else filtered_lines(raw, inputs.config)
+    joined = tagging.join_aged(lines, inputs.side("aged"))
+    joined = tagging.join_launch(joined, inputs.side("launch"))
+    joined = tagging.join_clearance(joined, inputs.side("clearance"))
+    joined = tagging.join_new_dev(joined, inputs.side("new_dev_current"))
+    joined = attribution.join_owners(joined, inputs.side("owners"))
+    order_type = F.col("order_type")
+    price = rules.zero_resend_cost(order_type, F.col("avg_purchase_price"))
+    computed = {
+        "revenue": rules.zero_refund_revenue(order_type, F.col("revenue")),
+        "avg_purchase_price": price,
+    }
+    return joined.select(
+        *[computed[c].alias(c) if c in computed else F.col(c) for c in C.ORDER_COLUMNS],
+        tagging.stock_class(tagging.is_aged(), tagging.is_launch(), tagging.is_clearance(),
+                            F.col("warehouse")).alias("stock_class"),
+        tagging.dev_flag().alias("dev_flag"),
+        rules.goods_value(F.col("quantity"), price).alias("goods_value"),
+        "owner")
+
+
+def prior_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
     """Prior lines paid before the cutoff, refunds zeroed, prior flag, raw owner.
 
     They are credited to the owners of the current assignment month, so the two
     periods compare the same people.
     """
     inputs.measure("new_dev_prior", "owners")
-    cutoff = prior_cutoff(inputs.config.as_of)
-    lines = inputs.period_lines(C.PRIOR).where(F.col("paid_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    lines = lines.withColumn(
-        "revenue", rules.zero_refund_revenue(F.col("order_type"), F.col("revenue")))
-    lines = tagging.tag_new_dev(lines, inputs.side("new_dev_prior"))
-    lines = attribution.attribute_lines(lines, inputs.side("owners"))
-    return lines.select(*C.ORDER_COLUMNS, "dev_flag", "owner")
+    cutoff = F.lit(prior_cutoff(inputs.config.as_of)).cast("timestamp_ntz")
+    lines = inputs.period_lines(C.PRIOR) if raw is None else filtered_lines(raw, inputs.config)
+    joined = tagging.join_new_dev(lines.where(F.col("paid_at") < cutoff),
+                                  inputs.side("new_dev_prior"))
+    joined = attribution.join_owners(joined, inputs.side("owners"))
+    revenue = rules.zero_refund_revenue(F.col("order_type"), F.col("revenue"))
+    return joined.select(
+        *[revenue.alias(c) if c == "revenue" else F.col(c) for c in C.ORDER_COLUMNS],
+        tagging.dev_flag().alias("dev_flag"), "owner")
 
 
 def with_salesperson(lines: DataFrame) -> DataFrame:

@@ -26,14 +26,20 @@ class Outputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def embedded_statement_table(name: str | None = None) -> JdbcTable:
+def embedded_statement_table(name: str = "sellerpulse") -> JdbcTable:
     """A statement table in an in-memory Derby database inside the Spark JVM.
 
-    Only a local session can use it: executors elsewhere would not see it.
+    Only a local session can use it: executors elsewhere would not see it.  The
+    database lives on the JVM heap, so every run with the same ``name`` replaces
+    the one table rather than adding another copy.
     """
-    database = name or f"sellerpulse_{uuid.uuid4().hex}"
-    return JdbcTable(f"jdbc:derby:memory:{database};create=true", C.STATEMENT_TABLE,
-                     {"driver": DERBY_DRIVER})
+    return JdbcTable(f"jdbc:derby:memory:{name};create=true", C.STATEMENT_TABLE,
+                     {"driver": DERBY_DRIVER, "isolationLevel": "NONE"})
+
+
+def private_statement_table() -> JdbcTable:
+    """An embedded statement table of its own, for a run that must not share one."""
+    return embedded_statement_table(f"sellerpulse_{uuid.uuid4().hex}")
 
 
 def default_outputs(spark: SparkSession) -> Outputs:

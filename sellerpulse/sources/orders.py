@@ -7,7 +7,7 @@ everywhere after.  Filters run on the raw text first, so they reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerpulse import config as C
@@ -27,25 +27,35 @@ def bind_order_schema(raw: DataFrame) -> DataFrame:
     return raw.toDF(*C.ORDER_COLUMNS)
 
 
-def select_platforms(lines: DataFrame, platforms) -> DataFrame:
-    """Keep lines whose platform is exactly one of ``platforms``.
-
-    Each platform is kept on its own merit: an empty platform affects no other.
-    """
-    return lines.where(F.col("platform").isin(list(platforms)))
+def platform_kept(platforms) -> Column:
+    """Platform is exactly one of ``platforms``; each is kept on its own merit."""
+    return F.col("platform").isin(list(platforms))
 
 
-def drop_excluded_skus(lines: DataFrame) -> DataFrame:
-    """Drop the test SKUs; a line without a SKU is kept."""
+def sku_kept() -> Column:
+    """Not one of the test SKUs; a line without a SKU is kept."""
     sku = F.col("sku")
-    return lines.where(sku.isNull() | ~sku.isin(list(C.EXCLUDED_SKUS)))
+    return sku.isNull() | ~sku.isin(list(C.EXCLUDED_SKUS))
 
 
-def drop_unconfigured_sites(lines: DataFrame, config: C.RunConfig) -> DataFrame:
+def site_kept(config: C.RunConfig) -> Column:
     """eBay lines are credited per site; lines of sites with no owner column go."""
     sites = [site for site, _ in config.ebay_sites]
     is_ebay = F.col("platform").eqNullSafe(C.EBAY)
-    return lines.where(~is_ebay | F.coalesce(F.col("site").isin(sites), F.lit(False)))
+    return ~is_ebay | F.coalesce(F.col("site").isin(sites), F.lit(False))
+
+
+def select_platforms(lines: DataFrame, platforms) -> DataFrame:
+    """Keep lines whose platform is exactly one of ``platforms``."""
+    return lines.where(platform_kept(platforms))
+
+
+def drop_excluded_skus(lines: DataFrame) -> DataFrame:
+    return lines.where(sku_kept())
+
+
+def drop_unconfigured_sites(lines: DataFrame, config: C.RunConfig) -> DataFrame:
+    return lines.where(site_kept(config))
 
 
 def coerce_types(lines: DataFrame) -> DataFrame:
@@ -65,10 +75,12 @@ def spread_if_narrow(lines: DataFrame) -> DataFrame:
     A single-partition database read or one large unsplittable file would
     otherwise push every later step through one task.  A wide scan, the normal
     case for large tables, is left alone, so this never adds a shuffle there.
+    Lines are spread by a hash of their order code: deterministic on retry
+    without the sort a round-robin spread needs.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 2 <= cores:
-        return lines.repartition(cores)
+        return lines.repartition(cores, "order_code")
     return lines
 
 
@@ -86,8 +98,7 @@ def scan_orders(spark: SparkSession, tables, period: str, config: C.RunConfig) -
 def filtered_lines(raw: DataFrame, config: C.RunConfig) -> DataFrame:
     """Bound text lines of the configured platforms, test SKUs and unmapped sites
     gone, then typed.  Works on a batch read and on a stream alike."""
-    kept = drop_unconfigured_sites(drop_excluded_skus(select_platforms(raw, config.platforms)),
-                                   config)
+    kept = raw.where(platform_kept(config.platforms) & sku_kept() & site_kept(config))
     return coerce_types(kept)
 
 

@@ -12,12 +12,12 @@ import golden
 from sellerpulse import config as C
 from sellerpulse import jobs
 from sellerpulse.sinks.csv import BOM, read_csv, write_csv
-from sellerpulse.sinks.outputs import Outputs, embedded_statement_table
+from sellerpulse.sinks.outputs import Outputs, private_statement_table
 
 
 @pytest.fixture()
 def outputs(tmp_path):
-    return Outputs(str(tmp_path / "out"), embedded_statement_table())
+    return Outputs(str(tmp_path / "out"), private_statement_table())
 
 
 @pytest.fixture(scope="module")
@@ -67,9 +67,8 @@ def test_rerun_replaces_detail_files_of_that_date_only(spark, tables, outputs):
     folders = sorted(os.path.basename(p) for p in glob.glob(outputs.path(C.PLATFORM_DETAIL_DIR) + "/*"))
     assert folders == sorted(f"file_name={p}{d}" for p in ("amazon", "ebay", "shopee", "wish")
                              for d in ("20240322", "20240323"))
-    assert again == {"amazon20240322": 3, "amazon20240323": 3, "ebay20240322": 2,
-                     "ebay20240323": 2, "shopee20240322": 2, "shopee20240323": 2,
-                     "wish20240322": 2, "wish20240323": 2}
+    assert again == {"amazon20240322": 3, "ebay20240322": 2, "shopee20240322": 2,
+                     "wish20240322": 2}
 
 
 def test_statement_table_is_replaced_not_appended(spark, tables, outputs):
