@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerpulse import config as C
-from sellerpulse.operators.joins import left_lookup, left_lookup_on
+from sellerpulse.operators.joins import left_lookup_on
 
 _ACCOUNT = "account"
 _SITE = "site"
@@ -54,22 +54,24 @@ def attribute_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
 
 def attribute_by_account(lines: DataFrame, account_owners: DataFrame) -> DataFrame:
     """Credit lines to the owner of their (platform, account)."""
-    side = account_owners.select(
-        F.col("platform").alias("_acct_platform"), F.col("account").alias("_acct_account"),
-        F.col("salesperson").alias("owner"))
-    keyed = lines.withColumns({"_acct_platform": F.col("platform"),
-                               "_acct_account": F.col("account")})
-    return left_lookup(keyed, side, ["_acct_platform", "_acct_account"]) \
-        .drop("_acct_platform", "_acct_account")
+    side = _renamed(account_owners, platform="_acct_platform", account="_acct_account",
+                    salesperson="owner")
+    joined = left_lookup_on(lines, side, [(F.col("platform"), "_acct_platform"),
+                                          (F.col("account"), "_acct_account")])
+    return joined.select(*[lines[c] for c in lines.columns], "owner")
 
 
 def attribute_by_site_sku(lines: DataFrame, product_owners: DataFrame) -> DataFrame:
     """Credit lines to the owner of their (site, sku)."""
-    side = product_owners.select(
-        F.col("site").alias("_po_site"), F.col("sku").alias("_po_sku"),
-        F.col("salesperson").alias("owner"))
-    keyed = lines.withColumns({"_po_site": F.col("site"), "_po_sku": F.col("sku")})
-    return left_lookup(keyed, side, ["_po_site", "_po_sku"]).drop("_po_site", "_po_sku")
+    side = _renamed(product_owners, site="_po_site", sku="_po_sku", salesperson="owner")
+    joined = left_lookup_on(lines, side, [(F.col("site"), "_po_site"), (F.col("sku"), "_po_sku")])
+    return joined.select(*[lines[c] for c in lines.columns], "owner")
+
+
+def _renamed(frame: DataFrame, **names: str) -> DataFrame:
+    """Rename columns, keeping any others (such as a salt column) as they are."""
+    return frame.select(*[F.col(c).alias(names[c]) if c in names else F.col(c)
+                          for c in frame.columns])
 
 
 def titles_side(titles: DataFrame) -> DataFrame:

@@ -38,8 +38,10 @@ class LookupSides:
     declares its bound as ``{table: multiplier}``.
     """
 
-    def __init__(self, row_limit: int, count_tables: Callable[[list[str]], dict[str, int]]):
+    def __init__(self, row_limit: int, count_tables: Callable[[list[str]], dict[str, int]],
+                 salt_buckets: int = 1):
         self.row_limit = row_limit
+        self.salt_buckets = salt_buckets
         self._count_tables = count_tables
         self._builders: dict[str, Callable[[], DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
@@ -67,9 +69,18 @@ class LookupSides:
         return self.row_bounds(name)[name] <= self.row_limit
 
     def side(self, name: str) -> DataFrame:
-        """The lookup, marked for broadcast only if its bound is within the limit."""
+        """The lookup, marked for broadcast only if its bound is within the limit.
+
+        A lookup joined by shuffle is replicated once per salt bucket (see
+        :func:`left_lookup_on`), so a key holding a large share of the lines is
+        spread over that many tasks.
+        """
         frame = self.frame(name)
-        return F.broadcast(frame) if self.is_broadcast(name) else frame
+        if self.is_broadcast(name):
+            return F.broadcast(frame)
+        if self.salt_buckets > 1:
+            return salted(frame, self.salt_buckets)
+        return frame
 
     def strategies(self) -> dict[str, str]:
         return {n: ("broadcast" if self.is_broadcast(n) else "shuffle") for n in self._builders}
@@ -80,14 +91,30 @@ def left_lookup(lines: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame
     return lines.join(side, keys, "left")
 
 
+SALT = "_salt"
+
+
 def left_lookup_on(lines: DataFrame, side: DataFrame, pairs) -> DataFrame:
     """Left equi-join of line expressions to side columns, given as (expr, column) pairs.
 
     The line-side keys may be computed; Spark hashes them like plain columns.
-    Side column names must not occur among the lines' columns.
+    Side column names must not occur among the lines' columns.  A salted side
+    (one copy per bucket, column ``_salt``) is matched on a bucket taken from a
+    hash of the whole line, so every line meets exactly one copy.
     """
     condition = None
     for expr, column in pairs:
         test = expr == side[column]
         condition = test if condition is None else condition & test
+    if SALT in side.columns:
+        buckets = side.schema[SALT].metadata["buckets"]
+        salt = F.pmod(F.xxhash64(*[lines[c] for c in lines.columns]), F.lit(buckets))
+        condition = condition & (salt == side[SALT])
+        return lines.join(side, condition, "left").drop(side[SALT])
     return lines.join(side, condition, "left")
+
+
+def salted(frame: DataFrame, buckets: int) -> DataFrame:
+    """One copy of ``frame`` per salt bucket; the bucket count rides in the metadata."""
+    copies = frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return copies.withColumn(SALT, F.col(SALT).cast("bigint").alias(SALT, metadata={"buckets": buckets}))

@@ -32,7 +32,8 @@ class RunInputs:
         self.config = config
         self._cache: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
-        self.sides = LookupSides(config.broadcast_row_limit, self.table_rows)
+        self.sides = LookupSides(config.broadcast_row_limit, self.table_rows,
+                                 config.salt_buckets)
         self._sides_built = False
 
     def table(self, name: str) -> DataFrame:

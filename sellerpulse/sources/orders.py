@@ -75,12 +75,13 @@ def spread_if_narrow(lines: DataFrame) -> DataFrame:
     A single-partition database read or one large unsplittable file would
     otherwise push every later step through one task.  A wide scan, the normal
     case for large tables, is left alone, so this never adds a shuffle there.
-    Lines are spread by a hash of their order code: deterministic on retry
-    without the sort a round-robin spread needs.
+    Lines are spread by a hash of the whole line: deterministic on retry
+    without the sort a round-robin spread needs, and no single order, account
+    or SKU can gather in one task; only exact copies of one line stay together.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 2 <= cores:
-        return lines.repartition(cores, "order_code")
+        return lines.repartition(cores, *lines.columns)
     return lines
 
 

@@ -87,3 +87,21 @@ def test_matches_reference_sql(spark, folder, name):
     path, con = folder
     job, sql = CASES[name]
     assert_same_bag(job(spark, path), con, sql)
+
+
+SHUFFLED = ["current_period_lines", "prior_period_lines", "salesperson_scorecard",
+            "attribute_by_account", "attribute_by_site_sku", "union_lines", "attach_titles",
+            "stock_class", "tag_new_dev"]
+
+
+@pytest.mark.parametrize("name", SHUFFLED)
+def test_shuffle_joins_match_reference_sql(spark, name):
+    """With no lookup small enough to broadcast, salted shuffle joins give the same rows."""
+    path = data_dir("sf0.01")
+    config = jobs.run_config(broadcast_row_limit=0)
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_bag(job(spark, path, config), duck_for(path), sql)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
