@@ -373,6 +373,20 @@ def stack_periods(spark: SparkSession, tables, config: Config = DEFAULT) -> Data
     return S.stack_periods(*_both_periods(spark, tables, config))
 
 
+def unowned_lines_report(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
+    """Current lines credited to nobody, per platform and unmatched key."""
+    return R.unowned_lines_report(P.current_lines(_inputs(spark, tables, config)))
+
+
+def late_lines_report(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
+    """Per platform, current-extract lines paid before the current month began."""
+    inputs = _inputs(spark, tables, config)
+    lines = inputs.period_lines(C.CURRENT).withColumn(
+        "revenue", rules.zero_refund_revenue(F.col("order_type"), F.col("revenue")))
+    month_start = _dt.datetime(config.as_of.year, config.as_of.month, 1)
+    return R.late_lines_report(lines, month_start)
+
+
 def report_order(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """The stock-class report with the position each row takes in the written file."""
     report = sales_by_stock_class(spark, tables, config)

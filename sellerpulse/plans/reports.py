@@ -139,5 +139,33 @@ def approx_orders_by_salesperson(current: DataFrame, relative_error: float = 0.0
         F.approx_count_distinct("order_code", rsd=relative_error).cast("bigint").alias("orders"))
 
 
+def unowned_lines_report(owned: DataFrame) -> DataFrame:
+    """Lines credited to no one, per platform and the key that found no owner.
+
+    Off eBay the key is the account; on eBay it is the site and SKU.  A line
+    without an owner is never duplicated by the owner join, so counts are exact.
+    """
+    on_ebay = F.col("platform").eqNullSafe(C.EBAY)
+    return (owned.where(F.col("owner").isNull())
+            .groupBy("platform",
+                     F.when(~on_ebay, F.col("account")).alias("account"),
+                     F.when(on_ebay, F.col("site")).alias("site"),
+                     F.when(on_ebay, F.col("sku")).alias("sku"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 _double(sum_or_zero(F.col("revenue")), "revenue"),
+                 _double(sum_or_zero(F.col("profit")), "profit")))
+
+
+def late_lines_report(lines: DataFrame, month_start) -> DataFrame:
+    """Per platform, lines of the current extract paid before the current month."""
+    late = lines.where(F.col("paid_at") < F.lit(month_start).cast("timestamp_ntz"))
+    return late.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _double(sum_or_zero(F.col("revenue")), "revenue"),
+        _double(sum_or_zero(F.col("profit")), "profit"),
+        F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"))
+
+
 def union_all(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

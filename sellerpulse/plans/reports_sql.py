@@ -89,3 +89,17 @@ REPORT_ORDER_SQL = with_lines(f"""SELECT CAST(row_number() OVER (ORDER BY salesp
     AS position, salesperson, stock_class, profit, revenue
 FROM (SELECT salesperson, stock_class, {_sum('profit')} AS profit, {_sum('revenue')} AS revenue
       FROM current_period_lines GROUP BY salesperson, stock_class) r""")
+
+UNOWNED_LINES_REPORT_SQL = with_lines(f"""SELECT platform,
+  CASE WHEN platform <> 'ebay' THEN account END AS account,
+  CASE WHEN platform = 'ebay' THEN site END AS site,
+  CASE WHEN platform = 'ebay' THEN sku END AS sku,
+  CAST(count(*) AS BIGINT) AS lines, {_sum('revenue')} AS revenue, {_sum('profit')} AS profit
+FROM current_owned_lines WHERE owner IS NULL GROUP BY 1, 2, 3, 4""")
+
+LATE_LINES_REPORT_SQL = with_lines(f"""SELECT platform, CAST(count(*) AS BIGINT) AS lines,
+  {_sum("CASE WHEN order_type = 'refund' THEN 0 ELSE revenue END")} AS revenue,
+  {_sum('profit')} AS profit, min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at
+FROM current_filtered
+WHERE paid_at < TIMESTAMP '{C.DEFAULT_AS_OF.strftime("%Y-%m-01 00:00:00")}'
+GROUP BY platform""")

@@ -63,6 +63,8 @@ CASES = {
     "salesperson_period_comparison": (jobs.salesperson_period_comparison,
                                       reports_sql.SALESPERSON_PERIOD_COMPARISON_SQL),
     "report_order": (jobs.report_order, reports_sql.REPORT_ORDER_SQL),
+    "unowned_lines_report": (jobs.unowned_lines_report, reports_sql.UNOWNED_LINES_REPORT_SQL),
+    "late_lines_report": (jobs.late_lines_report, reports_sql.LATE_LINES_REPORT_SQL),
     "site_report": (jobs.site_report, segments_sql.SITE_REPORT_SQL),
     "uk_split_report": (jobs.uk_split_report, segments_sql.UK_SPLIT_REPORT_SQL),
     "amazon_fulfilment_report": (jobs.amazon_fulfilment_report,
