@@ -1,8 +1,10 @@
 """The daily run: enrich both periods, write every report, detail file and table.
 
-Each period's enriched lines are computed once and kept (memory, spilling to
-disk) for the reports that sum them; a lost executor only means its part is
-recomputed from the source tables.  The titled current lines are checkpointed
+Each period's lines are summed once to a report grain (every dimension the
+reports group or filter by), which is kept and feeds all report files, so the
+lines are not scanned once per report.  The current lines themselves are kept
+(memory, spilling to disk) for the detail files; a lost executor only means its
+part is recomputed from the source tables.  The titled current lines are checkpointed
 to the shared folder before the statement table is emptied, and both the
 all-platform detail file and the table are written from that one copy.
 
@@ -76,21 +78,25 @@ def _developer_rows(lines: DataFrame, period: str) -> DataFrame:
     return R.developer_totals(lines, period).select("developer", "profit", "revenue")
 
 
-def current_report_files(current: DataFrame) -> list[tuple]:
-    """(file, frame, sort keys, header) of the current-period report files."""
+def current_report_files(grain: DataFrame) -> list[tuple]:
+    """(file, frame, sort keys, header) of the current-period report files.
+
+    ``grain`` is the current lines' report grain (:func:`reports.report_grain`).
+    """
     return [
-        (C.ACCOUNT_REPORT_FILE, R.account_report(current), ["account"], True),
-        (C.STOCK_CLASS_REPORT_FILE, R.sales_by_stock_class(current),
+        (C.ACCOUNT_REPORT_FILE, R.account_report(grain), ["account"], True),
+        (C.STOCK_CLASS_REPORT_FILE, R.sales_by_stock_class(grain),
          ["salesperson", "stock_class"], False),
-        (C.SCORECARD_CURRENT_FILE, R.salesperson_scorecard(current), ["salesperson"], True),
-        (C.DEVELOPER_CURRENT_FILE, _developer_rows(current, C.CURRENT), ["developer"], True),
+        (C.SCORECARD_CURRENT_FILE, R.scorecard_from_grain(grain), ["salesperson"], True),
+        (C.DEVELOPER_CURRENT_FILE, _developer_rows(grain, C.CURRENT), ["developer"], True),
     ]
 
 
-def prior_report_files(prior: DataFrame) -> list[tuple]:
+def prior_report_files(grain: DataFrame) -> list[tuple]:
+    """The prior-period report files, from the prior lines' report grain."""
     return [
-        (C.DEVELOPER_PRIOR_FILE, _developer_rows(prior, C.PRIOR), ["developer"], True),
-        (C.SCORECARD_PRIOR_FILE, R.sales_by_salesperson(prior), ["salesperson"], True),
+        (C.DEVELOPER_PRIOR_FILE, _developer_rows(grain, C.PRIOR), ["developer"], True),
+        (C.SCORECARD_PRIOR_FILE, R.sales_by_salesperson(grain), ["salesperson"], True),
     ]
 
 
@@ -160,8 +166,9 @@ class DailyRun:
         self.current = current
         written_detail = write_platform_detail(owned, self.outputs, self.config)
         details = platform_detail_stats(written_detail).collect()
-        written = write_report_files(self.spark, current_report_files(current), self.outputs)
-        segment_rows = write_segments(S.segment_report(current), C.CURRENT, self.outputs)
+        grain = self.keep(R.report_grain(current, R.CURRENT_GRAIN))
+        written = write_report_files(self.spark, current_report_files(grain), self.outputs)
+        segment_rows = write_segments(S.segment_report(grain), C.CURRENT, self.outputs)
         counts = dict((name, rows) for name, rows, _ in written)
         self.report_files = written
         return [
@@ -176,9 +183,9 @@ class DailyRun:
     def prior_flow(self) -> list[tuple[str, int]]:
         """Prior scorecard, prior developer rows and the prior segment rows."""
         self.inputs.measure()
-        prior = self.keep(P.prior_period_lines(self.inputs))
-        written = write_report_files(self.spark, prior_report_files(prior), self.outputs)
-        segment_rows = write_segments(S.segment_report(prior), C.PRIOR, self.outputs)
+        grain = self.keep(R.report_grain(P.prior_period_lines(self.inputs), R.PRIOR_GRAIN))
+        written = write_report_files(self.spark, prior_report_files(grain), self.outputs)
+        segment_rows = write_segments(S.segment_report(grain), C.PRIOR, self.outputs)
         counts = dict((name, rows) for name, rows, _ in written)
         self.report_files = getattr(self, "report_files", []) + written
         return [
@@ -244,8 +251,8 @@ def write_reports(spark: SparkSession, tables, outputs: Outputs,
     run = DailyRun(spark, tables, outputs, config)
     try:
         run.inputs.measure()
-        current = run.keep(P.current_period_lines(run.inputs))
-        prior = run.keep(P.prior_period_lines(run.inputs))
+        current = run.keep(R.report_grain(P.current_period_lines(run.inputs), R.CURRENT_GRAIN))
+        prior = run.keep(R.report_grain(P.prior_period_lines(run.inputs), R.PRIOR_GRAIN))
         written = write_report_files(
             spark, current_report_files(current) + prior_report_files(prior), outputs)
     finally:

@@ -167,5 +167,47 @@ def late_lines_report(lines: DataFrame, month_start) -> DataFrame:
         F.max("paid_at").alias("last_paid_at"))
 
 
+# Report grain ---------------------------------------------------------------
+#
+# Every report of the daily run groups by a subset of these dimensions, so
+# summing the lines once to this grain lets all of them be derived from a table
+# whose size follows the number of accounts, sites, warehouses and people, not
+# the number of lines.  Decimal sums of sums are exact.
+
+CURRENT_GRAIN = ("salesperson", "stock_class", "account", "platform", "site", "warehouse",
+                 "developer", "dev_flag")
+PRIOR_GRAIN = ("salesperson", "account", "platform", "site", "warehouse", "developer",
+               "dev_flag")
+
+
+def report_grain(lines: DataFrame, keys) -> DataFrame:
+    """Lines summed per report dimensions, refund marker and loss flag.
+
+    ``order_type`` keeps only the refund marker and ``is_loss`` marks loss
+    lines, the two line-level tests the reports make; ``goods_value`` sums with
+    missing values as 0, as aged goods value counts them.
+    """
+    refund = F.when(rules.is_refund(F.col("order_type")), C.REFUND).alias("order_type")
+    loss = rules.is_loss_line(F.col("order_type"), F.col("profit")).alias("is_loss")
+    goods = (F.sum(F.coalesce(F.col("goods_value"), F.lit(0))) if "goods_value" in lines.columns
+             else F.lit(None).cast("decimal(28,4)"))
+    return lines.groupBy(*keys, refund, loss).agg(
+        F.sum("profit").alias("profit"), F.sum("revenue").alias("revenue"),
+        goods.alias("goods_value"))
+
+
+def scorecard_from_grain(grain: DataFrame) -> DataFrame:
+    """The salesperson scorecard from the report grain (see :func:`salesperson_scorecard`)."""
+    aged = rules.is_aged(F.col("stock_class"))
+    loss = F.col("is_loss")
+    return grain.groupBy("salesperson").agg(
+        _double(sum_or_zero(F.col("profit")), "profit"),
+        _double(sum_or_zero(F.col("revenue")), "revenue"),
+        _double(F.sum(F.when(aged, F.col("goods_value"))), "aged_goods_value"),
+        _double(F.sum(F.when(loss, F.col("profit"))), "loss_profit"),
+        _double(F.sum(F.when(loss & ~aged, F.col("profit"))), "loss_profit_non_aged"),
+    )
+
+
 def union_all(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

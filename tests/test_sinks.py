@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 import golden
+from conftest import bag, data_dir
 from sellerpulse import config as C
 from sellerpulse import jobs
 from sellerpulse.sinks.csv import BOM, read_csv, write_csv
@@ -83,3 +84,20 @@ def test_daily_run_twice_gives_same_outputs(spark, tables, outputs):
     twice = sorted(map(tuple, jobs.daily_performance_run(spark, tables, golden.CONFIG, outputs).collect()))
     assert once == twice
     assert outputs.statement.read(spark).count() == 9
+
+
+def test_report_files_hold_the_reports(spark, outputs):
+    folder = data_dir("sf0.01")
+    jobs.write_reports(spark, folder, outputs=outputs).collect()
+    developers = jobs.developer_report(spark, folder)
+    expected = {
+        C.ACCOUNT_REPORT_FILE: (jobs.account_report(spark, folder), True),
+        C.STOCK_CLASS_REPORT_FILE: (jobs.sales_by_stock_class(spark, folder), False),
+        C.SCORECARD_CURRENT_FILE: (jobs.salesperson_scorecard(spark, folder), True),
+        C.DEVELOPER_CURRENT_FILE: (developers.where("period = 'current'").drop("period"), True),
+        C.DEVELOPER_PRIOR_FILE: (developers.where("period = 'prior'").drop("period"), True),
+        C.SCORECARD_PRIOR_FILE: (jobs.prior_sales_by_salesperson(spark, folder), True),
+    }
+    for name, (frame, header) in expected.items():
+        written = read_csv(spark, outputs.path(name), frame.schema, header=header)
+        assert bag(written.collect()) == bag(frame.collect()), name
