@@ -82,14 +82,6 @@ class LookupSides:
             return salted(frame, self.salt_buckets)
         return frame
 
-    def strategies(self) -> dict[str, str]:
-        return {n: ("broadcast" if self.is_broadcast(n) else "shuffle") for n in self._builders}
-
-
-def left_lookup(lines: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
-    """Left equi-join on named keys: every line is kept, null keys never match."""
-    return lines.join(side, keys, "left")
-
 
 SALT = "_salt"
 

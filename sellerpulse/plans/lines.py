@@ -19,10 +19,6 @@ from sellerpulse.operators.joins import LookupSides, count_rows
 from sellerpulse.sources import lookups as L
 from sellerpulse.sources.orders import filtered_lines, period_lines
 
-CURRENT_COLUMNS = C.ORDER_COLUMNS + ("stock_class", "dev_flag", "goods_value", "salesperson")
-PRIOR_COLUMNS = C.ORDER_COLUMNS + ("dev_flag", "salesperson")
-
-
 class RunInputs:
     """The tables of one run and its lookups, built once and shared by its plans."""
 

@@ -44,7 +44,3 @@ class JdbcTable:
          .option("truncate", "true")
          .option("batchsize", str(self.batch_size))
          .jdbc(self.url, self.table, properties=dict(self.properties)))
-
-    def append(self, frame: DataFrame) -> None:
-        frame.write.mode("append").option("batchsize", str(self.batch_size)) \
-            .jdbc(self.url, self.table, properties=dict(self.properties))

@@ -86,8 +86,9 @@ def test_daily_run_twice_gives_same_outputs(spark, tables, outputs):
     assert outputs.statement.read(spark).count() == 9
 
 
-def test_report_files_hold_the_reports(spark, outputs):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_report_files_hold_the_reports(spark, outputs, sample):
+    folder = data_dir(sample)
     jobs.write_reports(spark, folder, outputs=outputs).collect()
     developers = jobs.developer_report(spark, folder)
     expected = {
