@@ -26,7 +26,7 @@ BITS_PER_ENTRY = 10
 #: The broadcast filter never takes more; n-grams beyond what fits raise its error rate, none are left out.
 MAX_FILTER_BYTES = 256 << 20
 #: Exact counts of at most so many frequent words are broadcast; all others are joined.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 _KEYS_AT_ONCE = 2_000_000
 _LEVEL = 0xC2B2AE3D27D4EB4F
 END = np.uint64(0x5851F42D4C957F2D)
@@ -126,7 +126,7 @@ class FrequencyFilter:
         for n in range(1, order + 1):
             each, which = np.unique(ngrams(row, keys, n), return_inverse=True)
             count = self.counts(each)[which]
-            prior = smoothing if n > 1 else float(self.distinct)
+            prior = smoothing if n > 1 else float(self.distinct + 1)
             chance = (np.minimum(count, context) + prior * chance) / (context + prior)
             # The next order's context is this n-gram ending one token earlier.
             context = np.append(count[-1:], count[:-1])
@@ -166,8 +166,10 @@ def train_filter(texts: DataFrame, total: int, distinct: int, order: int = ORDER
         return pa.table({"part": table["part"][:1], "words": pa.array([words.tobytes()], pa.binary())})
 
     counted = map_batches(texts, count, "part bigint, keys binary, counts binary")
-    built = dict(counted.groupBy("part").applyInArrow(build, "part bigint, words binary").toArrow().to_pandas().itertuples(index=False))
-    words = [np.frombuffer(built.get(k, b""), np.uint64) for k in range(parts)]
+    built = counted.groupBy("part").applyInArrow(build, "part bigint, words binary").toArrow()
+    words = [np.zeros(0, np.uint64)] * parts
+    for part, value in zip(built["part"].to_pylist(), built["words"]):
+        words[part] = np.frombuffer(value.as_buffer(), np.uint64)
     return FrequencyFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]).astype(np.uint64), total, distinct)
 
 
@@ -192,10 +194,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         if room < 0:
             break
         least = x["step"]
-    frequent = counts.where(step >= F.lit(float(least))).toPandas().sort_values("word")
-    model = train_filter(learnt, total, distinct, order)
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model, frequent["word"].to_numpy(), frequent["count"].to_numpy()))
+    # Arrow tables, not rows: the driver holds a few bytes per word and the filter once.
+    frequent = counts.where(step >= F.lit(float(least))).toArrow().sort_by("word")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        train_filter(learnt, total, distinct, order), frequent["word"].to_numpy(), frequent["count"].to_numpy()))
     scale = np.log10(total + distinct + 1)
 
     def prepare():

@@ -198,7 +198,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
         return work
 
     rows = annotate(sample, "text", "features array<float>", prepare, carry=["id", "good"]).where(
-        F.size("features") > 0).toPandas().sort_values("id", kind="stable")
+        F.size("features") > 0).toArrow().to_pandas().sort_values("id", kind="stable")
     if rows["good"].nunique() < 2:
         return None
     lengths = np.array([len(x) // N_FEATURES for x in rows["features"]])

@@ -23,7 +23,7 @@ def weighted_splitters(sizes: DataFrame, ranges: int, samples_per_range: int = S
     chance = (F.shiftrightunsigned(F.xxhash64("key", "tie", F.lit("draw")), 11) + 0.5) * 2.0 ** -53
     drawn = sizes.select("key", (-F.log(chance) / F.col("size")).alias("time")).orderBy("time", "key").limit(
         ranges * samples_per_range)
-    keys = np.sort(drawn.toPandas()["key"].to_numpy(np.int64))
+    keys = np.sort(drawn.toArrow()["key"].to_numpy())
     return np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges]) if len(keys) else keys
 
 
