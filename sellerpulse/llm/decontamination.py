@@ -177,7 +177,7 @@ def latent_space(texts: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIO
         yield pa.RecordBatch.from_arrays([pa.array([(total * idf).tobytes()], pa.binary())], names=["sum"])
 
     sums = map_batches(texts, sketch, "sum binary").rdd.map(lambda x: np.frombuffer(x[0]))
-    seen = sums.treeReduce(np.add).reshape(size, len(kept)).T
+    seen = sums.treeAggregate(np.zeros(size * len(kept)), np.add, np.add).reshape(size, len(kept)).T
     values, basis = np.linalg.eigh(start @ seen)
     good = values > max(values.max(), 1e-9) * 1e-9
     vectors = np.linalg.svd(seen @ (basis[:, good] / np.sqrt(values[good])), full_matrices=False)[0][:, :dimensions]
