@@ -24,6 +24,8 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 6
+#: With how many pivots of its band a text is compared, turn by turn.
+PIVOTS = (1, 6)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -135,44 +137,53 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _pivot_pairs(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Texts to compare next: in each band still in several classes, all texts with a few pivots.
+
+    Pivots come from a hash order that changes by turn and band, so a group of copies
+    is compared with many of its members, yet pairs grow with its size, not its square.
+    """
+    rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+
+    def pivot(k: int):
+        order = F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn), F.lit(k))
+        return F.min(F.struct(order.alias("order"), "node", "root"))
+
+    pivots = saved(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.array(*[pivot(k) for k in range(PIVOTS[turn])]).alias("pivots"))
+                   .where("low <> high").select("key", "pivots"))
+    return (rooted.join(pivots, "key").select("node", "root", F.explode("pivots").alias("pivot"))
+            .where("root <> pivot.root")
+            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                            min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, its ``class_id`` and the ``node`` of its text.
 
     The class id is the least document id of the class.  Equal texts are one node
-    and always one class, without comparing them.  Within a band, texts are compared
-    with one pivot first; what is not in one class after that is compared in full, so
-    groups of copies need few comparisons and no link is lost to a limit.  A null
+    and always one class, without comparing them.  Texts that share a band are compared
+    with one pivot among them, then, where a band still holds several classes, with
+    ``PIVOTS[1]`` more.  Bands with few texts are thereby compared in full, and a large
+    group of copies costs comparisons in proportion to its size, not its square.  A null
     text is alone in its class (node null); a text without words equals only its copies.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
     texts = source.select("doc_id", "text", F.unhex(F.md5("text")).alias("node"))
     rows = saved(band_keys(texts, "text", ["doc_id", "node"]))
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"),
-                                                               F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("key"))
-    pivots = saved(members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                   .where("pivot <> last").select("key", "pivot"))
-    members = saved(members.join(pivots, "key").where("node <> pivot"))
-    distinct_texts = texts.select("node", "text")
-
-    pairs = saved(members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = saved(similar_pairs(pairs, distinct_texts, min_similarity))
-    roots = components(links)
-
-    # What a band still holds in different classes: all but its largest class against the rest.
-    rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    sizes = rooted.groupBy("key", "root").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("key").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.count("*").alias("n")).where("n > 1")
-    rooted = saved(rooted.join(mixed.select("key", "main"), "key"))
-    other = rooted.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = saved(rooted.where("root <> main").join(other, "key")
-                 .where("root <> root_b and (root_b = main or node < b)")
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    if not rest.isEmpty():
-        more = saved(similar_pairs(rest, distinct_texts, min_similarity))
-        if not more.isEmpty():
-            roots = components(links.union(more))
+    members = (rows.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
+               .select("node", F.explode("bands").alias("key")))
+    shared = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    members = saved(members.join(shared.select("key"), "key"))
+
+    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
+    roots = docs.sparkSession.createDataFrame([], "node binary, root binary")
+    for turn in range(len(PIVOTS)):
+        pairs = saved(_pivot_pairs(members, roots, turn))
+        found = pairs if pairs.isEmpty() else saved(similar_pairs(pairs, texts.select("node", "text"), min_similarity))
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = components(links)
 
     firsts = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     least = roots.join(firsts, "node").groupBy("root").agg(F.min("first_id").alias("class_id"))
