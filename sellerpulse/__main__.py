@@ -15,7 +15,7 @@ from dataclasses import replace
 from sellerpulse import config as C
 from sellerpulse import jobs
 from sellerpulse.session import build_session
-from sellerpulse.sinks.outputs import Outputs, embedded_statement_table
+from sellerpulse.sinks.outputs import Outputs, folder_outputs
 from sellerpulse.sinks.statement import JdbcTable
 from sellerpulse.sources.tables import TableSource
 
@@ -52,9 +52,8 @@ def main(argv=None) -> None:
     if args.command == "daily":
         if not args.out:
             parser.error("daily needs --out")
-        statement = (JdbcTable(args.statement_url) if args.statement_url
-                     else embedded_statement_table())
-        result = jobs.daily_performance_run(spark, tables, config, Outputs(args.out, statement))
+        outputs = Outputs(args.out, JdbcTable(args.statement_url)) if args.statement_url else folder_outputs(args.out)
+        result = jobs.daily_performance_run(spark, tables, config, outputs)
     else:
         if not args.job or not hasattr(jobs, args.job):
             parser.error("show needs the name of a job")

@@ -383,10 +383,17 @@ def late_lines_report(spark: SparkSession, tables, config: Config = DEFAULT) ->
     inputs = _inputs(spark, tables, config)
     lines = inputs.period_lines(C.CURRENT).withColumn(
         "revenue", rules.zero_refund_revenue(F.col("order_type"), F.col("revenue")))
-    month_start = _dt.datetime(config.as_of.year, config.as_of.month, 1)
+    month_start = _dt.datetime.strptime(calendar.assignment_month(config.as_of), "%Y%m")
     return R.late_lines_report(lines, month_start)
 
 
+def repeated_lines_report(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
+    """Per order table and platform, lines stored more than once and what their copies add."""
+    parts = [R.repeated_lines_report(_orders(spark, tables, period), C.PERIOD_TABLES[period])
+             for period in (C.CURRENT, C.PRIOR)]
+    return parts[0].union(parts[1])
+
+
 def report_order(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """The stock-class report with the position each row takes in the written file."""
     report = sales_by_stock_class(spark, tables, config)
@@ -417,6 +424,12 @@ def write_reports(spark: SparkSession, tables, config: Config = DEFAULT,
     return flows.write_reports(spark, tables, _outputs(spark, outputs), config)
 
 
+def write_segment_report(spark: SparkSession, tables, config: Config = DEFAULT,
+                         outputs: Outputs | None = None) -> DataFrame:
+    """The segment file of both periods, read back."""
+    return flows.segment_report_file(spark, tables, _outputs(spark, outputs), config)
+
+
 def replace_statement_table(spark: SparkSession, tables, config: Config = DEFAULT,
                             outputs: Outputs | None = None) -> DataFrame:
     """The statement table after replacing its content with the projected lines."""

@@ -8,13 +8,15 @@ part is recomputed from the source tables.  The titled current lines are checkpo
 to the shared folder before the statement table is emptied, and both the
 all-platform detail file and the table are written from that one copy.
 
-Every output is replaced on a rerun with the same ``as_of``: detail files per
-platform and date by dynamic partition overwrite, reports by overwrite, the
-segment file per period, the table by truncate-and-insert.
+Every output is replaced on a rerun with the same ``as_of``: each configured
+platform's detail file of that date, the reports, the segment file's part of each
+period and the statement table, also where the new content is empty.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from sellerpulse.plans import lines as P
 from sellerpulse.plans import reports as R
 from sellerpulse.plans import segments as S
 from sellerpulse.session import reliable_checkpoint
-from sellerpulse.sinks.csv import BOM, first_lines, read_csv, write_csv
+from sellerpulse.sinks.csv import read_csv, write_csv
 from sellerpulse.sinks.outputs import Outputs
 
 SEGMENT_COLUMNS = ["period_label", "segment", "segment_rank", "profit", "revenue", "refund_profit"]
@@ -53,15 +55,25 @@ def platform_detail_stats(detail: DataFrame) -> DataFrame:
 
 
 def write_platform_detail(owned: DataFrame, outputs: Outputs, config: C.RunConfig) -> DataFrame:
-    """One CSV folder per platform and date; returns the frame that was written."""
+    """One CSV folder per platform and date; returns the frame that was written.
+
+    A platform without lines gets an empty file, so none of an earlier run remain.
+    """
     detail = platform_detail(owned, config)
-    write_csv(detail, outputs.path(C.PLATFORM_DETAIL_DIR), partition_by=["file_name"],
-              dynamic=True)
+    for name in _detail_files(config):
+        lines = detail.where(F.col("file_name") == name).drop("file_name")
+        write_csv(lines, outputs.path(f"{C.PLATFORM_DETAIL_DIR}/{name}"))
     return detail
 
 
-def read_platform_detail(spark: SparkSession, outputs: Outputs, schema) -> DataFrame:
-    return read_csv(spark, outputs.path(C.PLATFORM_DETAIL_DIR), schema)
+def _detail_files(config: C.RunConfig) -> list[str]:
+    return [f"{platform}{file_stamp(config.as_of)}" for platform in config.platforms]
+
+
+def read_platform_detail(spark: SparkSession, outputs: Outputs, schema, config: C.RunConfig) -> DataFrame:
+    files = [read_csv(spark, outputs.path(f"{C.PLATFORM_DETAIL_DIR}/{name}"), schema).withColumn("file_name", F.lit(name))
+             for name in _detail_files(config)]
+    return reduce(DataFrame.union, files)
 
 
 def write_all_detail(titled: DataFrame, outputs: Outputs) -> int:
@@ -101,14 +113,9 @@ def prior_report_files(grain: DataFrame) -> list[tuple]:
 
 
 def write_report_files(spark: SparkSession, files: list[tuple], outputs: Outputs) -> list[tuple]:
-    """Write small reports as one sorted part each; return (file, rows, has_header)."""
-    counts = {}
-    for name, frame, keys, header in files:
-        counts[name] = write_csv(frame, outputs.path(name), header=header, sort_by=keys,
-                                 single_part=True)
-    heads = first_lines(spark, [outputs.path(name) for name, *_ in files])
-    return [(name, counts[name], heads[outputs.path(name)] == BOM + ",".join(frame.columns))
-            for name, frame, _, _ in files]
+    """Write each report in its order; return (file, rows, has_header)."""
+    return [(name, write_csv(frame, outputs.path(name), header=header, sort_by=keys), header)
+            for name, frame, keys, header in files]
 
 
 # Segment file -------------------------------------------------------------
@@ -119,8 +126,11 @@ def _labelled(segments: DataFrame, period: str) -> DataFrame:
 
 def write_segments(segments: DataFrame, period: str, outputs: Outputs) -> int:
     """Current rows replace the whole file; prior rows replace only the prior part."""
-    return write_csv(_labelled(segments, period), outputs.path(C.SEGMENT_FILE),
-                     partition_by=["period_label"], dynamic=(period == C.PRIOR))
+    if period == C.CURRENT:
+        return write_csv(_labelled(segments, period), outputs.path(C.SEGMENT_FILE),
+                         partition_by=["period_label"], sort_by=["segment_rank"])
+    part = f"{C.SEGMENT_FILE}/period_label={C.PERIOD_LABELS[period]}"
+    return write_csv(segments, outputs.path(part), sort_by=["segment_rank"])
 
 
 SEGMENT_FILE_SCHEMA = StructType([
@@ -263,13 +273,24 @@ def write_reports(spark: SparkSession, tables, outputs: Outputs,
 def platform_detail_files(spark: SparkSession, tables, outputs: Outputs,
                           config: C.RunConfig = C.DEFAULT_CONFIG) -> DataFrame:
     """Write the per-platform detail files and count what the files hold."""
-    owned = P.current_lines(P.RunInputs(spark, tables, config))
-    detail = write_platform_detail(owned, outputs, config)
-    schema = StructType([f for f in detail.schema.fields if f.name != "file_name"]
-                        + [StructField("file_name", StringType(), True)])
-    written = read_platform_detail(spark, outputs, schema).where(
-        F.col("file_name").endswith(file_stamp(config.as_of)))
-    return platform_detail_stats(written)
+    owned = P.current_lines(P.RunInputs(spark, tables, config)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        detail = write_platform_detail(owned, outputs, config)
+    finally:
+        owned.unpersist()
+    schema = StructType([f for f in detail.schema.fields if f.name != "file_name"])
+    return platform_detail_stats(read_platform_detail(spark, outputs, schema, config))
+
+
+def segment_report_file(spark: SparkSession, tables, outputs: Outputs,
+                        config: C.RunConfig = C.DEFAULT_CONFIG) -> DataFrame:
+    """Write the segment file, current rows first and then prior, and read it back."""
+    inputs = P.RunInputs(spark, tables, config)
+    write_segments(S.segment_report(P.current_period_lines(inputs)), C.CURRENT, outputs)
+    write_segments(S.segment_report(P.prior_period_lines(inputs)), C.PRIOR, outputs)
+    rows = read_segments(spark, outputs)
+    first = F.col("period_label") == C.PERIOD_LABELS[C.CURRENT]
+    return rows.orderBy(F.desc(first), "segment_rank").select("period_label", "segment", "profit", "revenue", "refund_profit")
 
 
 def all_detail_file(spark: SparkSession, tables, outputs: Outputs,

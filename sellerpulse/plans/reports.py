@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sellerpulse import config as C
 from sellerpulse.functions import rules
+from sellerpulse.functions.parsing import parse_money
 from sellerpulse.functions.rules import sum_or_zero
 
 
@@ -211,3 +212,19 @@ def scorecard_from_grain(grain: DataFrame) -> DataFrame:
 
 def union_all(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def repeated_lines_report(orders: DataFrame, table_name: str) -> DataFrame:
+    """Stored lines that are equal in every column, per platform: how many, and the
+    revenue and profit of the copies beyond the first.  ``orders`` is unparsed text."""
+    lines = orders.groupBy(*C.ORDER_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    extra = F.col("copies") - 1
+    revenue = rules.zero_refund_revenue(F.col("order_type"), parse_money(F.col("revenue")))
+
+    def added(value):
+        return F.coalesce(F.sum(value * extra), F.lit(0)).cast("double")
+
+    return lines.groupBy("platform").agg(
+        F.count("*").alias("repeated_lines"), F.sum(extra).alias("extra_copies"),
+        added(revenue).alias("extra_revenue"), added(parse_money(F.col("profit"))).alias("extra_profit"),
+    ).select(F.lit(table_name).alias("table_name"), "*")

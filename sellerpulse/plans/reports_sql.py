@@ -2,6 +2,8 @@
 :mod:`sellerpulse.plans.lines_sql`.  Subset measures are computed as separate
 aggregates joined back, the way a spreadsheet user would build them."""
 
+from datetime import timedelta
+
 from sellerpulse import config as C
 from sellerpulse.plans.lines_sql import with_lines
 
@@ -101,5 +103,5 @@ LATE_LINES_REPORT_SQL = with_lines(f"""SELECT platform, CAST(count(*) AS BIGINT)
   {_sum("CASE WHEN order_type = 'refund' THEN 0 ELSE revenue END")} AS revenue,
   {_sum('profit')} AS profit, min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at
 FROM current_filtered
-WHERE paid_at < TIMESTAMP '{C.DEFAULT_AS_OF.strftime("%Y-%m-01 00:00:00")}'
+WHERE paid_at < TIMESTAMP '{(C.DEFAULT_AS_OF - timedelta(days=2)).strftime("%Y-%m-01 00:00:00")}'
 GROUP BY platform""")

@@ -2,17 +2,16 @@
 
 Spark has no ``utf-8-sig`` encoding, so the mark is written as the first
 character of the header (the same leading bytes).  A file without a header
-carries the mark on its first value instead; that file is written by one task
-so its first row is known.  Quotes are doubled, surrounding spaces are kept,
+carries the mark on its first value instead.  Quotes are doubled, surrounding spaces are kept,
 a null is an empty field and an empty text is ``""``.
 
 Every output is a folder of part files, one per task, so a detail file of any
-size is written in parallel; small reports are written as a single part.
+size is written in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -37,36 +36,27 @@ def _with_bom_header(frame: DataFrame, partition_by=()) -> DataFrame:
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = True, partition_by=(),
-              sort_by=(), single_part: bool = False, dynamic: bool = False) -> int:
-    """Write ``frame`` as CSV under ``path``, replacing what was there.
+              sort_by=()) -> int:
+    """Write ``frame`` as CSV under ``path``, replacing all that was there.
 
-    ``partition_by`` writes one sub-folder per value; with ``dynamic`` only the
-    sub-folders being written are replaced.  ``single_part`` with ``sort_by``
-    writes one sorted part (for small reports).  Returns the rows written,
-    counted by the write job itself.
+    ``partition_by`` writes one sub-folder per value.  ``sort_by`` orders the rows
+    across the part files; adaptive execution makes a small report a single part.
+    Returns the rows written, counted by the write job itself.
     """
+    ordered = frame.orderBy(*sort_by) if sort_by else frame
     if header:
-        out = frame
-        if single_part:
-            out = out.repartition(1)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        out = _with_bom_header(out, partition_by)
+        out = _with_bom_header(ordered, partition_by)
     else:
-        if not single_part or partition_by:
-            raise ValueError("a headerless CSV carries its mark on the first row: use single_part")
-        first = frame.columns[0]
-        order = [F.col(c) for c in sort_by] or [F.lit(1)]
-        numbered = frame.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
-        text = F.col(first).cast("string")
-        out = (numbered.withColumn(first, F.when(F.col("_pos") == 1, F.concat(F.lit(BOM), text))
-                                   .otherwise(text))
-               .coalesce(1).sortWithinPartitions("_pos").drop("_pos"))
+        if not sort_by or partition_by:
+            raise ValueError("a headerless CSV carries its mark on its first row: name its order")
+        # Numbers start at 0 in the first part, which holds the first rows of the order.
+        first = F.col(frame.columns[0]).cast("string")
+        marked = F.when(F.monotonically_increasing_id() == 0, F.concat(F.lit(BOM), first)).otherwise(first)
+        out = ordered.withColumn(frame.columns[0], marked)
     observation = Observation()
     out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode("overwrite").options(**_COMMON).option("header", str(header).lower())
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("overwrite").options(**_COMMON).option("header", str(header).lower()).option(
+        "partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -85,21 +75,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, header: bool
     raw = reader.schema(text_first).csv(path)
     unmarked = F.regexp_replace(F.col(first.name), "^" + BOM, "").cast(first.dataType)
     return raw.withColumn(first.name, unmarked)
-
-
-def first_lines(spark: SparkSession, paths: list[str], head_bytes: int = 65536) -> dict:
-    """The first line of the first part file of each CSV folder, mark included.
-
-    Text readers drop the byte-order mark, so the leading bytes of the files are
-    read as binary, for all folders in one job; only ``head_bytes`` of each
-    file leave the executors.  Folders are told apart by their last name.
-    """
-    heads = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .load(list(paths))
-             .select("path", F.substring("content", 1, head_bytes).alias("head"))
-             .collect())
-    first: dict[str, str] = {}
-    for row in sorted(heads, key=lambda r: r["path"]):
-        folder = row["path"].rsplit("/", 2)[-2]
-        first.setdefault(folder, bytes(row["head"]).decode("utf-8", "replace").split("\n", 1)[0])
-    return {path: first.get(path.rstrip("/").rsplit("/", 1)[-1]) for path in paths}

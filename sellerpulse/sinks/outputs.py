@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from sellerpulse import config as C
 from sellerpulse.session import run_dir
-from sellerpulse.sinks.statement import JdbcTable
+from sellerpulse.sinks.statement import FolderTable, JdbcTable
 
 # JDBC driver of the embedded Derby database that ships with Spark.
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -20,7 +20,7 @@ class Outputs:
     """The output folder of the CSV files and the statement table of a run."""
 
     root: str
-    statement: JdbcTable
+    statement: FolderTable | JdbcTable
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -42,12 +42,11 @@ def private_statement_table() -> JdbcTable:
     return embedded_statement_table(f"sellerpulse_{uuid.uuid4().hex}")
 
 
-def default_outputs(spark: SparkSession) -> Outputs:
-    """A fresh output folder under the shared folder, and a statement table.
+def folder_outputs(root: str) -> Outputs:
+    """CSV files and the statement table side by side in one folder."""
+    return Outputs(root, FolderTable(f"{root.rstrip('/')}/{C.STATEMENT_TABLE}"))
 
-    On a cluster the statement table must be named by the caller, so this
-    default is for local sessions only.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("pass Outputs naming the statement table's database")
-    return Outputs(run_dir(spark, "outputs"), embedded_statement_table())
+
+def default_outputs(spark: SparkSession) -> Outputs:
+    """A fresh folder for all outputs under the shared folder."""
+    return folder_outputs(run_dir(spark, "outputs"))

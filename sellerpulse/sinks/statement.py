@@ -17,6 +17,21 @@ from sellerpulse import config as C
 from sellerpulse.session import reliable_checkpoint
 
 
+@dataclass(frozen=True)
+class FolderTable:
+    """A table kept as Parquet files in a folder that all executors reach."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+    def replace(self, frame: DataFrame, materialized: bool = False) -> None:
+        """Overwrite the table with ``frame``, which is computed first."""
+        ready = frame if materialized else reliable_checkpoint(frame)
+        ready.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table in a database reached through JDBC."""

@@ -66,7 +66,7 @@ def test_rerun_replaces_detail_files_of_that_date_only(spark, tables, outputs):
     again = {r["file_name"]: r["rows"] for r in
              jobs.write_platform_detail(spark, tables, golden.CONFIG, outputs).collect()}
     folders = sorted(os.path.basename(p) for p in glob.glob(outputs.path(C.PLATFORM_DETAIL_DIR) + "/*"))
-    assert folders == sorted(f"file_name={p}{d}" for p in ("amazon", "ebay", "shopee", "wish")
+    assert folders == sorted(f"{p}{d}" for p in ("amazon", "ebay", "shopee", "wish")
                              for d in ("20240322", "20240323"))
     assert again == {"amazon20240322": 3, "ebay20240322": 2, "shopee20240322": 2,
                      "wish20240322": 2}
@@ -102,3 +102,48 @@ def test_report_files_hold_the_reports(spark, outputs, sample):
     for name, (frame, header) in expected.items():
         written = read_csv(spark, outputs.path(name), frame.schema, header=header)
         assert bag(written.collect()) == bag(frame.collect()), name
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_reruns_leave_nothing_stale(spark, tables, outputs, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        jobs.write_platform_detail(spark, tables, golden.CONFIG, outputs).collect()
+        both = jobs.write_segment_report(spark, tables, golden.CONFIG, outputs).collect()
+        assert {r["period_label"] for r in both} == {"本期", "上期"}
+        # A day on which neither extract has a line that the job keeps.
+        none = dataclasses.replace(golden.CONFIG, platforms=("walmart",))
+        assert jobs.write_segment_report(spark, tables, none, outputs).collect() == []
+        empty = tables_without_lines(spark, tables, outputs.root + "-empty")
+        assert jobs.write_platform_detail(spark, empty, golden.CONFIG, outputs).collect() == []
+        assert jobs.write_segment_report(spark, empty, golden.CONFIG, outputs).collect() == []
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def tables_without_lines(spark, tables, folder):
+    """The same lookups with order tables that hold no line."""
+    for path in glob.glob(tables + "/*.parquet"):
+        frame = spark.read.parquet(path)
+        if "order" in os.path.basename(path):
+            frame = frame.limit(0)
+        frame.write.parquet(os.path.join(folder, os.path.basename(path)))
+    return folder
+
+
+def test_repeated_lines_are_counted_in_full(spark, tmp_path):
+    line = {c: "x" for c in C.ORDER_COLUMNS} | {"platform": "ebay", "order_type": "sale", "revenue": "2.50", "profit": "-1"}
+    refund = line | {"order_type": "refund", "sku": None}
+    rows = [line, refund, line, refund, line, line | {"quantity": "2.0"}]
+    for name in C.PERIOD_TABLES.values():
+        frame = spark.createDataFrame([tuple(r[c] for c in C.ORDER_COLUMNS) for r in rows],
+                                      ", ".join(f"{c} string" for c in C.ORDER_COLUMNS))
+        frame.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = sorted(map(tuple, jobs.repeated_lines_report(spark, str(tmp_path)).collect()))
+    assert found == [("instant_order", "ebay", 2, 3, 5.0, -3.0), ("last_order", "ebay", 2, 3, 5.0, -3.0)]
+
+
+def test_scans_read_only_what_a_report_needs(spark):
+    plan = jobs.fba_flag(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert plan.split("ReadSchema: struct<")[1].split(">")[0].count(":") == 2
