@@ -25,7 +25,9 @@ MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 6
 #: With how many pivots of its band a text is compared, turn by turn.
-PIVOTS = (1, 6)
+PIVOTS = (1, 3)
+#: Links and roots are kept in partitions of about so many rows, so that few links take few tasks.
+ROWS_PER_PARTITION = 250_000
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -124,36 +126,49 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float = MI
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b); the root is the least node it reaches."""
     edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
+    parts = math.ceil((edges.count() + 1) / ROWS_PER_PARTITION)
+    edges = saved(edges.coalesce(parts))
     roots = saved(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                  .select("node", F.least("node", "least").alias("root")))
+                  .select("node", F.least("node", "least").alias("root")).coalesce(parts))
     while True:
         told = (edges.join(roots.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("told")))
         nearer = roots.join(told, "node").select("node", F.col("root").alias("was"), F.least("root", "told").alias("via"))
         jump = roots.select(F.col("node").alias("via"), F.col("root").alias("beyond"))
-        step = saved(nearer.join(jump, "via").select("node", "was", F.least("via", "beyond").alias("root")))
+        step = saved(nearer.join(jump, "via").select("node", "was", F.least("via", "beyond").alias("root")).coalesce(parts))
         roots = step.select("node", "root")
         if step.where("root <> was").isEmpty():
             return roots
 
 
-def _pivot_pairs(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Texts to compare next: in each band still in several classes, all texts with a few pivots.
+def _band_members(rows: DataFrame) -> DataFrame:
+    """(key, node, weight) of each text in each band that it shares; the weight counts the texts it meets there.
 
-    Pivots come from a hash order that changes by turn and band, so a group of copies
-    is compared with many of its members, yet pairs grow with its size, not its square.
+    The original of a group of edited copies is nearer to all of them than they are
+    to one another, so it meets the most.
     """
-    rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    bands = (rows.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
+             .select("node", F.explode("bands").alias("key")))
+    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return saved(bands.join(shared, "key").groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
+                 .select("node", "weight", F.explode("keys").alias("key")))
+
 
-    def pivot(k: int):
-        order = F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn), F.lit(k))
-        return F.min(F.struct(order.alias("order"), "node", "root"))
+def _pivot_pairs(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Texts to compare next: in each band still in several classes, all texts with a few pivots.
 
-    pivots = saved(rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.array(*[pivot(k) for k in range(PIVOTS[turn])]).alias("pivots"))
-                   .where("low <> high").select("key", "pivots"))
-    return (rooted.join(pivots, "key").select("node", "root", F.explode("pivots").alias("pivot"))
-            .where("root <> pivot.root")
+    A pivot is the text of most weight in its part of the band, one without links
+    before all others.  Pairs grow with the size of a group, not its square.
+    """
+    rooted = members.join(roots, "node", "left").select(
+        "key", "node", "weight", F.col("root").isNull().alias("alone"), F.coalesce("root", "node").alias("root"))
+    part = F.pmod(F.xxhash64("node", "key"), F.lit(PIVOTS[turn]))
+    best = [F.max(F.when(part == k, F.struct("alone", "weight", "node", "root"))) for k in range(PIVOTS[turn])]
+    pivots = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.array_compact(F.array(*best)).alias("pivots"))
+              .where("low <> high").select("key", "pivots"))
+    others = F.filter("pivots", lambda pivot: pivot["root"] != F.col("root"))
+    return (rooted.join(saved(pivots), "key").select("node", F.explode(others).alias("pivot"))
             .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
 
 
@@ -163,18 +178,15 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     The class id is the least document id of the class.  Equal texts are one node
     and always one class, without comparing them.  Texts that share a band are compared
-    with one pivot among them, then, where a band still holds several classes, with
-    ``PIVOTS[1]`` more.  Bands with few texts are thereby compared in full, and a large
-    group of copies costs comparisons in proportion to its size, not its square.  A null
+    with the one that meets most others, then, where a band still holds several classes,
+    with up to ``PIVOTS[1]`` texts that found no link yet.  A large group of copies thus costs
+    comparisons in proportion to its size, not its square.  A null
     text is alone in its class (node null); a text without words equals only its copies.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
     texts = source.select("doc_id", "text", F.unhex(F.md5("text")).alias("node"))
     rows = saved(band_keys(texts, "text", ["doc_id", "node"]))
-    members = (rows.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-               .select("node", F.explode("bands").alias("key")))
-    shared = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = saved(members.join(shared.select("key"), "key"))
+    members = _band_members(rows)
 
     links = docs.sparkSession.createDataFrame([], "a binary, b binary")
     roots = docs.sparkSession.createDataFrame([], "node binary, root binary")
