@@ -180,7 +180,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     and always one class, without comparing them.  Texts that share a band are compared
     with the one that meets most others, then, where a band still holds several classes,
     with up to ``PIVOTS[1]`` texts that found no link yet.  A large group of copies thus costs
-    comparisons in proportion to its size, not its square.  A null
+    comparisons in proportion to its size, not its square.  Not every pair of a large band is
+    compared, so two texts can stay apart if they are similar only to each other.  A null
     text is alone in its class (node null); a text without words equals only its copies.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
