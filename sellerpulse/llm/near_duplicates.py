@@ -5,7 +5,9 @@ occurs.  Every unit of weight is a region into which darts fall at hashed times,
 the same in every text.  Each dart hits one coordinate of the signature, and each
 coordinate keeps the earliest dart, so two signatures agree there with the
 probability of their weighted Jaccard similarity.  Texts that share a band of
-coordinates are compared exactly, and linked texts form classes.
+coordinates are compared exactly, and linked texts form classes.  First each text is
+compared with one pivot of its band; where that leaves several classes in a band,
+all its texts of different classes are compared.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 6
-#: With how many pivots of its band a text is compared, turn by turn.
-PIVOTS = (1, 3)
+#: Texts of a large band are compared in blocks of about so many bytes, counting TEXT_BYTES more for each text.
+BLOCK_BYTES = 4 << 20
+TEXT_BYTES = 4096
+_COLUMNS = 8192
 #: Links and roots are kept in partitions of about so many rows, so that few links take few tasks.
 ROWS_PER_PARTITION = 250_000
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -142,34 +146,109 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _band_members(rows: DataFrame) -> DataFrame:
-    """(key, node, weight) of each text in each band that it shares; the weight counts the texts it meets there.
+    """(key, node, size, weight) of each text in each band that it shares; the weight counts the texts it meets there.
 
     The original of a group of edited copies is nearer to all of them than they are
     to one another, so it meets the most.
     """
-    bands = (rows.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-             .select("node", F.explode("bands").alias("key")))
+    bands = (rows.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
+             .select("node", "size", F.explode("bands").alias("key")))
     shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return saved(bands.join(shared, "key").groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
-                 .select("node", "weight", F.explode("keys").alias("key")))
+    return saved(bands.join(shared, "key").groupBy("node")
+                 .agg(F.first("size").alias("size"), F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
+                 .select("node", "size", "weight", F.explode("keys").alias("key")))
 
 
-def _pivot_pairs(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Texts to compare next: in each band still in several classes, all texts with a few pivots.
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each text with the pivot of its band, the text of most weight: this links most of a large group cheaply."""
+    pivots = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("pivot"))
+    return members.join(pivots, "key").where("node <> pivot").select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
-    A pivot is the text of most weight in its part of the band, one without links
-    before all others.  Pairs grow with the size of a group, not its square.
+
+def _block_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, i, j, node, root, left): the texts of every two blocks to compare, for bands still in several classes.
+
+    The largest class of a band is never compared with itself, so its texts lie in
+    blocks of their own and meet only the blocks of all other classes.  Bands of two
+    texts are left out: the pivot was compared with the other.
     """
-    rooted = members.join(roots, "node", "left").select(
-        "key", "node", "weight", F.col("root").isNull().alias("alone"), F.coalesce("root", "node").alias("root"))
-    part = F.pmod(F.xxhash64("node", "key"), F.lit(PIVOTS[turn]))
-    best = [F.max(F.when(part == k, F.struct("alone", "weight", "node", "root"))) for k in range(PIVOTS[turn])]
-    pivots = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                        F.array_compact(F.array(*best)).alias("pivots"))
-              .where("low <> high").select("key", "pivots"))
-    others = F.filter("pivots", lambda pivot: pivot["root"] != F.col("root"))
-    return (rooted.join(saved(pivots), "key").select("node", F.explode(others).alias("pivot"))
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+    rooted = members.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("key", "root").agg(F.sum(F.col("size") + TEXT_BYTES).alias("bytes"), F.count("*").alias("n"))
+    bands = (classes.groupBy("key").agg(F.max(F.struct("bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"),
+                                        F.sum("n").alias("n"), F.count("*").alias("classes"))
+             .where("classes > 1 and n > 2"))
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    small = F.col("bytes") <= BLOCK_BYTES
+    bands = saved(bands.select("key", F.when(~small, F.col("main.root")).alias("main"),
+                               F.when(small, 1).otherwise(blocks(F.col("bytes") - F.col("main.bytes"))).alias("others"),
+                               F.when(small, 0).otherwise(blocks(F.col("main.bytes"))).alias("mains")))
+    is_main = F.coalesce(F.col("root") == F.col("main"), F.lit(False))
+    salt = F.xxhash64("node", "key")
+    placed = rooted.join(bands, "key").select(
+        "key", "node", "root",
+        F.when(is_main, F.col("others") + F.pmod(salt, "mains")).otherwise(F.pmod(salt, "others")).cast("int").alias("block"),
+        F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")).alias("meets"))
+    return (placed.select("key", "node", "root", "block", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)).alias("other"))
+            .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "root",
+                    (F.col("block") <= F.col("other")).alias("left")))
+
+
+def joining_links(classes: np.ndarray, left: np.ndarray, texts: Texts, min_similarity: float) -> list[tuple[int, int]]:
+    """Pairs of classes joined by similar texts, without those that earlier pairs imply.
+
+    Every text on the left is compared with every one that is not, or with all if all are on the left.
+    """
+    row, regions = unit_regions(texts)
+    total = np.bincount(row, minlength=len(texts)).astype(float)
+    _, column, often = np.unique(regions, return_inverse=True, return_counts=True)
+    common = often > 1
+    number = np.cumsum(common) - 1
+    row, column = row[common[column]], number[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    one = np.flatnonzero(left)
+    two = one if left.all() else np.flatnonzero(~left)
+    shared = np.zeros((len(one), len(two)))
+    for low in range(0, int(common.sum()), _COLUMNS):
+        begin, end = np.searchsorted(column, [low, low + _COLUMNS])
+        has = np.zeros((len(texts), min(_COLUMNS, int(common.sum()) - low)), np.float32)
+        has[row[begin:end], column[begin:end] - low] = 1
+        shared += has[one] @ has[two].T
+    close = shared >= min_similarity * (total[one][:, None] + total[two] - shared) - 1e-9
+    a, b = np.nonzero(close & (classes[one][:, None] != classes[two]))
+    above = list(range(int(classes.max(initial=0)) + 1))
+
+    def top(x: int) -> int:
+        while above[x] != x:
+            above[x] = above[above[x]]
+            x = above[x]
+        return x
+
+    out = []
+    for x, y in np.unique(np.stack([classes[one[a]], classes[two[b]]], 1), axis=0).tolist():
+        if top(x) != top(y):
+            above[top(x)] = top(y)
+            out.append((x, y))
+    return out
+
+
+def _links_between_classes(members: DataFrame, roots: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) between the roots of classes that hold similar texts in one band."""
+    blocks = saved(_block_pairs(members, roots))
+    keys = blocks.select("node").distinct()
+    wanted = texts.join(keys, "node", "left_semi").dropDuplicates(["node"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        text = table["text"].combine_chunks()
+        roots = table["root"].combine_chunks().dictionary_encode()
+        _, _, whole = next(slices(text, 1 << 62))
+        found = joining_links(roots.indices.to_numpy(), table["left"].to_numpy(), whole, min_similarity)
+        names = roots.dictionary
+        return pa.table({"a": names.take(pa.array([x for x, _ in found], pa.int64())),
+                         "b": names.take(pa.array([y for _, y in found], pa.int64()))})
+
+    return blocks.join(wanted, "node").groupBy("key", "i", "j").applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -178,25 +257,22 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     The class id is the least document id of the class.  Equal texts are one node
     and always one class, without comparing them.  Texts that share a band are compared
-    with the one that meets most others, then, where a band still holds several classes,
-    with up to ``PIVOTS[1]`` texts that found no link yet.  A large group of copies thus costs
-    comparisons in proportion to its size, not its square.  Not every pair of a large band is
-    compared, so two texts can stay apart if they are similar only to each other.  A null
+    with the one that meets most others; then, where a band still holds several classes,
+    all its texts of different classes are compared.  A large group around one original thus
+    costs comparisons in proportion to its size, and no link inside a band is missed.  A null
     text is alone in its class (node null); a text without words equals only its copies.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    texts = source.select("doc_id", "text", F.unhex(F.md5("text")).alias("node"))
-    rows = saved(band_keys(texts, "text", ["doc_id", "node"]))
+    texts = source.select("doc_id", "text", F.unhex(F.md5("text")).alias("node"), F.octet_length("text").alias("size"))
+    rows = saved(band_keys(texts, "text", ["doc_id", "node", "size"]))
     members = _band_members(rows)
 
-    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
-    roots = docs.sparkSession.createDataFrame([], "node binary, root binary")
-    for turn in range(len(PIVOTS)):
-        pairs = saved(_pivot_pairs(members, roots, turn))
-        found = pairs if pairs.isEmpty() else saved(similar_pairs(pairs, texts.select("node", "text"), min_similarity))
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
+    by_node = texts.select("node", "text")
+    links = saved(similar_pairs(_pivot_pairs(members), by_node, min_similarity))
+    roots = components(links)
+    more = saved(_links_between_classes(members, roots, by_node, min_similarity))
+    if not more.isEmpty():
+        roots = components(links.union(more))
 
     firsts = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     least = roots.join(firsts, "node").groupBy("root").agg(F.min("first_id").alias("class_id"))

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from sellerpulse.llm import language_model, queries
+from sellerpulse.llm import language_model, near_duplicates, queries
 from sellerpulse.llm.decontamination import find_benchmark_items
 from sellerpulse.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from sellerpulse.llm.pieces import encode_texts
@@ -152,6 +152,27 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({find(i) for i in range(len(texts))})
 
 
+def test_copies_are_linked_without_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 600_000, raising=False)
+    random.seed(11)
+    base = [f"word{random.randint(0, 9999)}" for _ in range(400)]
+    texts = []
+    for _ in range(400):
+        copy = list(base)
+        for at in random.sample(range(400), random.randint(5, 7)):
+            copy[at] = f"new{random.randint(0, 999_999)}"
+        texts.append(" ".join(copy))
+    table = frame(spark, texts)
+    bands = {r["doc_id"]: set(r["bands"]) for r in near_duplicates.band_keys(table, "text", ["doc_id"]).collect()}
+    sets, root = [set(shingles(t)) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if root[a] != root[b] and bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if x == high else x for x in root]
+    rows = near_duplicate_classes(table).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == dict(enumerate(root))
+
+
 def test_language_model_base_line_is_exact_and_beaten(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 500)
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text").union(
