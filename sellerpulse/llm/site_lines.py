@@ -21,14 +21,12 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_page_share: float = MAX_PAGE_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of its boilerplate lines: ``site``, ``lines``.
 
-    Copies of a page, exact or near, count as one page: pages with the same longest
-    line are one.  Otherwise a page published many times would pass for boilerplate.
-    A site has at most (lines per page / max_page_share) such lines, so a row is small.
+    Pages of exactly the same text count as one page.  Otherwise a page published many
+    times would pass for boilerplate.  Pages without a word are not counted.  A site has at most (lines per page / max_page_share) such lines, so a row is small.
     """
     worded = F.filter(_lines(F.col(text)), lambda line: line.rlike(_WORD))
-    pages = (docs.select(F.col(site).alias("site"), worded.alias("lines")).where(F.size("lines") > 0)
-             .select("site", F.transform("lines", lambda x: F.struct(F.length(x).alias("size"), F.xxhash64(x).alias("line"))).alias("lines"))
-             .select("site", F.array_max("lines")["line"].alias("page"), F.array_distinct(F.col("lines")["line"]).alias("lines")))
+    pages = (docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), worded.alias("lines")).where(F.size("lines") > 0)
+             .select("site", "page", F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x))).alias("lines")))
     spread = pages.select("site", "page", F.explode("lines").alias("line")).distinct().groupBy("site", "line").agg(
         F.count("*").alias("found"))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))

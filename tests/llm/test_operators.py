@@ -216,6 +216,14 @@ def test_site_boilerplate_goes_and_copies_stay(spark):
     assert drop_site_boilerplate(frame(spark, texts).withColumn("source", F.lit(None).cast("string"))).count() == 40
 
 
+def test_pages_that_share_their_longest_line_are_counted_one_by_one(spark):
+    notice = "This notice stands on nearly every page of the site and is longer than any other line " * 3
+    texts = [f"Menu home about\nstory {i}\n{notice}" for i in range(190)]
+    clean = [f"A line of three pages\nother story {i}" for i in range(3)] + [f"page {i}" for i in range(7)]
+    rows = drop_site_boilerplate(frame(spark, texts + clean)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [f"story {i}" for i in range(190)] + clean
+
+
 def test_encoding_equals_the_library(spark, docs):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     random.seed(3)
