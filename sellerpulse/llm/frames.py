@@ -39,20 +39,22 @@ def map_batches(frame: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iter
     return frame.mapInArrow(run, schema)
 
 
-def annotate(frame: DataFrame, text: str, schema: str, prepare: Callable[[], Callable[[Texts], Iterable]],
-             carry: Iterable[str] | None = None) -> DataFrame:
+def annotate(frame: DataFrame, text: str, schema: str, prepare: Callable[[], Callable[..., Iterable]],
+             carry: Iterable[str] | None = None, beside: str | None = None) -> DataFrame:
     """Append columns computed from whole texts, some megabytes of rows at a time.
 
     ``prepare`` runs once per task and returns the function that turns a run of
     texts into one array per column of ``schema``.  ``carry`` names the input
     columns to keep (all by default); one that a new column is named like is
-    replaced.  Null texts count as empty.
+    replaced.  The function also gets the same rows of the column ``beside``, if named.
+    Null texts count as empty.
     """
     added = StructType.fromDDL(schema)
     kept = [c for c in (frame.columns if carry is None else carry) if c not in added.names]
     out = StructType([frame.schema[c] for c in kept] + added.fields)
     source = frame.select(F.col(text).cast("string").alias("text"), F.struct(*kept).alias("kept")
-                          if kept else F.lit(None).cast("struct<x:int>").alias("kept"))
+                          if kept else F.lit(None).cast("struct<x:int>").alias("kept"),
+                          *([F.col(beside).alias("beside")] if beside else []))
 
     def run(batches):
         work = prepare()
@@ -61,7 +63,7 @@ def annotate(frame: DataFrame, text: str, schema: str, prepare: Callable[[], Cal
             for at, to, texts in slices(batch.column(0)):
                 columns = rest.slice(at, to - at).flatten() if kept else []
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, *(x if isinstance(x, pa.Array) else pa.array(x) for x in work(texts))],
+                    [*columns, *(x if isinstance(x, pa.Array) else pa.array(x) for x in work(texts, *(c.slice(at, to - at) for c in batch.columns[2:])))],
                     names=out.names)
 
     return map_batches(source, run, out)

@@ -3,12 +3,14 @@
 The filter stores, for each n-gram of the training texts, one entry per doubling
 of its count.  Probing level after level until one is missing gives the count to
 within a factor of two; smoothed probabilities are computed from such probes.  The
-filter is built in hash ranges by many tasks and broadcast for scoring.  Exact word
+filter is built in hash ranges by many tasks and grows with the training texts; for
+scoring, as many ranges as fit are broadcast at a time.  Exact word
 counts give a unigram base line beside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,7 @@ ORDER = 2
 #: What the lower order weighs, in counts of the context; for single words it is one count per distinct word.
 SMOOTHING = 30.0
 BITS_PER_ENTRY = 10
-#: The broadcast filter never takes more; n-grams beyond what fits raise its error rate, none are left out.
+#: Ranges of the filter are broadcast together up to this size; a larger filter takes several passes over the texts.
 MAX_FILTER_BYTES = 256 << 20
 #: Exact counts of at most so many frequent words are broadcast; all others are joined.
 FREQUENT_WORDS = 1 << 19
@@ -100,15 +102,13 @@ def _places(keys: np.ndarray, level: int, start, size) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """The filter's words, cut into equal hash ranges that start at ``starts``."""
+    """The filter's words, cut into equal hash ranges that start at ``starts``; ranges not held are empty."""
 
     words: np.ndarray
     starts: np.ndarray
-    total: int
-    distinct: int
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was counted; 0 if never (but for rare errors)."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many entries each key has; 0 if it was never counted (but for rare errors) or its range is not held."""
         parts = len(self.starts) - 1
         part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         start, size = self.starts[part], (self.starts[part + 1] - self.starts[part])
@@ -117,27 +117,44 @@ class FrequencyFilter:
             at, bits = _places(keys[alive], int(level[alive[0]]) + 1, start[alive], size[alive])
             alive = alive[(self.words[at] & bits) == bits]
             level[alive] += 1
-        return np.where(level > 0, 0.75 * 2.0 ** level - 0.5, 0.0)  # the middle of the level's range
+        return level.astype(np.uint8)
 
-    def log_probability(self, row: np.ndarray, keys: np.ndarray, order: int, smoothing: float) -> np.ndarray:
-        """log10 of the smoothed probability of each token after the ones before it."""
-        chance = np.full(len(keys), 1.0 / (self.distinct + 1))
-        context = np.full(len(keys), float(self.total))
+    def ngram_levels(self, row: np.ndarray, keys: np.ndarray, order: int) -> np.ndarray:
+        """The levels of the n-grams of each order that end at each token: one row per token."""
+        out = np.zeros((len(keys), order), np.uint8)
         for n in range(1, order + 1):
             each, which = np.unique(ngrams(row, keys, n), return_inverse=True)
-            count = self.counts(each)[which]
-            prior = smoothing if n > 1 else float(self.distinct + 1)
-            chance = (np.minimum(count, context) + prior * chance) / (context + prior)
-            # The next order's context is this n-gram ending one token earlier.
-            context = np.append(count[-1:], count[:-1])
-            first = np.append(True, row[1:] != row[:-1])
-            context[first] = self.counts(ngrams(np.zeros(n, np.int64), np.full(n, END), n)[-1:])[0]
-        return np.log10(chance)
-
-
-def train_filter(texts: DataFrame, total: int, distinct: int, order: int = ORDER,
-                 max_bytes: int = MAX_FILTER_BYTES) -> FrequencyFilter:
-    """Count all n-grams of the texts and build the filter, one hash range per task."""
+            out[:, n - 1] = self.levels(each)[which]
+        return out
+
+
+def log_probability(row: np.ndarray, levels: np.ndarray, begin: np.ndarray, total: int, distinct: int,
+                    smoothing: float) -> np.ndarray:
+    """log10 of the smoothed probability of each token after the ones before it.
+
+    ``begin`` has the levels of the n-grams of nothing but ends, which stand before every text.
+    """
+    def middle(level):  # of the counts that a level stands for
+        return np.where(level > 0, 0.75 * 2.0 ** level - 0.5, 0.0)
+
+    chance = np.full(len(row), 1.0 / (distinct + 1))
+    context = np.full(len(row), float(total))
+    first = np.append(True, row[1:] != row[:-1])
+    for n in range(levels.shape[1]):
+        count = middle(levels[:, n].astype(float))
+        prior = smoothing if n else float(distinct + 1)
+        chance = (np.minimum(count, context) + prior * chance) / (context + prior)
+        # The next order's context is this n-gram ending one token earlier.
+        context = np.append(count[-1:], count[:-1])
+        context[first] = middle(float(begin[n]))
+    return np.log10(chance)
+
+
+def train_filter(texts: DataFrame, total: int, order: int = ORDER) -> Iterator[tuple[FrequencyFilter, bool]]:
+    """Count all n-grams of the texts and build the filter, one hash range per task.
+
+    Gives the filter in runs of ranges of at most ``MAX_FILTER_BYTES``, and whether each run is the last.
+    """
     parts = max(8, -(-total * order // _KEYS_AT_ONCE))
 
     def count(batches):
@@ -159,18 +176,54 @@ def train_filter(texts: DataFrame, total: int, distinct: int, order: int = ORDER
         keys, counts = _distinct(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]),
                                  np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]).astype(np.int64))
         levels = np.frexp(counts)[1]
-        size = min(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, max_bytes // 8 // parts)
+        size = int(levels.sum()) * BITS_PER_ENTRY // 64 + 1
         words = np.zeros(size, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             np.bitwise_or.at(words, *_places(keys[levels >= level], level, np.uint64(0), np.uint64(size)))
         return pa.table({"part": table["part"][:1], "words": pa.array([words.tobytes()], pa.binary())})
 
     counted = map_batches(texts, count, "part bigint, keys binary, counts binary")
-    built = counted.groupBy("part").applyInArrow(build, "part bigint, words binary").toArrow()
-    words = [np.zeros(0, np.uint64)] * parts
-    for part, value in zip(built["part"].to_pylist(), built["words"]):
-        words[part] = np.frombuffer(value.as_buffer(), np.uint64)
-    return FrequencyFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]).astype(np.uint64), total, distinct)
+    built = saved(counted.groupBy("part").applyInArrow(build, "part bigint, words binary"))
+    sizes = np.zeros(parts, np.int64)
+    for part, size in built.select("part", F.octet_length("words")).collect():
+        sizes[part] = size
+    low = 0
+    while low < parts:
+        high = max(low + 1, int(np.searchsorted(np.cumsum(sizes[low:]), MAX_FILTER_BYTES, "right")) + low)
+        table = built.where(F.col("part").between(low, high - 1)).toArrow()
+        words = [np.zeros(0, np.uint64)] * parts
+        for part, value in zip(table["part"].to_pylist(), table["words"]):
+            words[part] = np.frombuffer(value.as_buffer(), np.uint64)
+        yield FrequencyFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]).astype(np.uint64)), high == parts
+        low = high
+
+
+def _all_levels(filter_: FrequencyFilter, row: np.ndarray, keys: np.ndarray, order: int, earlier: pa.Array) -> np.ndarray:
+    """The levels found in this run of ranges and in the earlier ones."""
+    levels = filter_.ngram_levels(row, keys, order)
+    _, _, told = next(slices(earlier, 1 << 62))
+    return levels + told.data.reshape(-1, order) if len(told.data) else levels
+
+
+def _add_levels(source: DataFrame, filter_: FrequencyFilter, order: int) -> DataFrame:
+    """The texts with their ``levels`` so far, packed as one byte per token and order."""
+    shared = source.sparkSession.sparkContext.broadcast(filter_)
+
+    def prepare():
+        held = shared.value
+
+        def work(texts: Texts, earlier: pa.Array):
+            row, keys = tokens(texts)
+            levels = _all_levels(held, row, keys, order, earlier)
+            ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))) * order
+            return [pa.BinaryArray.from_buffers(pa.binary(), len(texts), [
+                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(levels))])]
+
+        return work
+
+    out = saved(annotate(source, "text", "levels binary", prepare, ["doc_id", "digest", "text"], beside="levels"))
+    shared.destroy()
+    return out
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -196,15 +249,22 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         least = x["step"]
     # Arrow tables, not rows: the driver holds a few bytes per word and the filter once.
     frequent = counts.where(step >= F.lit(float(least))).toArrow().sort_by("word")
-    shared = docs.sparkSession.sparkContext.broadcast((
-        train_filter(learnt, total, distinct, order), frequent["word"].to_numpy(), frequent["count"].to_numpy()))
+    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text")).select(
+        "doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"), F.expr("X''").alias("levels"))
+    begin = np.zeros(order, np.uint8)
+    for part, last in train_filter(learnt, total, order):
+        begin = begin + part.ngram_levels(np.zeros(order, np.int64), np.full(order, END), order)[-1]
+        if not last:
+            source = _add_levels(source, part, order)
+    shared = docs.sparkSession.sparkContext.broadcast((part, frequent["word"].to_numpy(), frequent["count"].to_numpy()))
     scale = np.log10(total + distinct + 1)
 
     def prepare():
         filter_, words, seen = shared.value
 
-        def work(texts: Texts):
+        def work(texts: Texts, earlier: pa.Array):
             row, keys = tokens(texts)
+            levels = _all_levels(filter_, row, keys, order, earlier)
             each, which = np.unique(keys.view(np.int64), return_inverse=True)
             at = np.minimum(np.searchsorted(words, each), max(len(words) - 1, 0))
             found = words[at] == each if len(words) else np.zeros(len(each), bool)
@@ -212,17 +272,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
             known = found[which]
             rare = ~known
             bounds = np.append(0, np.cumsum(np.bincount(row[rare], minlength=len(texts)))).astype(np.int32)
-            score = np.bincount(row, filter_.log_probability(row, keys, order, smoothing), len(texts))
+            score = np.bincount(row, log_probability(row, levels, begin, total, distinct, smoothing), len(texts))
             return (np.bincount(row, minlength=len(texts)), np.bincount(row[known], minlength=len(texts)),
                     np.bincount(row, base - scale, len(texts)), score,
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)[rare])))
 
         return work
 
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    scored = saved(annotate(source.withColumn("digest", F.unhex(F.md5(F.coalesce("text", F.lit(""))))), "text",
-                            "n_tokens bigint, frequent bigint, base double, score double, rare array<bigint>",
-                            prepare, ["doc_id", "digest"]))
+    scored = saved(annotate(source, "text", "n_tokens bigint, frequent bigint, base double, score double, rare array<bigint>",
+                            prepare, ["doc_id", "digest"], beside="levels"))
     # Copies of a text have the same rare words: count them once per text.
     rare = (scored.where(F.size("rare") > 0).groupBy("digest").agg(F.first("rare").alias("rare"))
             .select("digest", F.explode("rare").alias("word")).groupBy("digest", "word").agg(F.count("*").alias("n")))

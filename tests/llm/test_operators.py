@@ -196,6 +196,17 @@ def test_language_model_base_line_is_exact_and_beaten(spark, monkeypatch):
     assert all(r["n_known"] == 0 and r["score"] <= 0 for r in nothing)
 
 
+def test_scores_do_not_depend_on_how_much_of_the_filter_fits(spark, docs, monkeypatch):
+    def scores():
+        return {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs.where("doc_id % 7 <> 2")).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", 40_000)
+    runs = [part for part, _ in language_model.train_filter(docs.select("text"), 100_000)]
+    assert len(runs) > 1 and all(part.words.nbytes <= 40_000 for part in runs)
+    assert scores() == pytest.approx(whole)
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 1, 1, 5, 1023, 1024, 1025, 5000, 5000, None]
     rows = length_histogram(spark.createDataFrame([(x,) for x in lengths], "n_tokens bigint")).collect()
