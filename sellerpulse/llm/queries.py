@@ -18,8 +18,10 @@ from sellerpulse.llm.language_model import score_texts
 from sellerpulse.llm.near_duplicates import near_duplicate_classes
 from sellerpulse.llm.pieces import PieceVocabulary, encode_texts, load_vocabulary
 from sellerpulse.llm.quality import judge_quality, train_line_field
+from sellerpulse.llm.repeated_passages import remove_repeated_passages
 from sellerpulse.llm.shards import shard_by_size
 from sellerpulse.llm.site_lines import drop_site_boilerplate
+from sellerpulse.llm.source_divergence import audit_sources
 from sellerpulse.llm.token_counts import encoded_lengths, length_histogram
 from sellerpulse.llm.toxicity import score_categories, train_chain
 from sellerpulse.llm.urls import SiteRule, judge_urls
@@ -109,3 +111,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, word by word or reworded."""
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it an earlier document already holds, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, how far each other source's wording is from it, and the terms typical of it."""
+    return audit_sources(read_table(spark, folder, "documents"))
