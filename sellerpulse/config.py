@@ -103,6 +103,7 @@ CLEARANCE_OFF = "无"
 
 # Output file and table names of the daily run.
 PLATFORM_DETAIL_DIR = "个人业绩"
+PERSONAL_STATEMENT_DIR = "个人明细"
 ALL_DETAIL_FILE = "全平台业绩本月"
 ACCOUNT_REPORT_FILE = "店铺销售业绩"
 STOCK_CLASS_REPORT_FILE = "各仓库销售业绩"
@@ -147,9 +148,6 @@ class RunConfig:
     # Largest lookup, in rows, that is shipped whole to every executor; bigger
     # lookups are joined by shuffling both sides on the join key.
     broadcast_row_limit: int = 2_000_000
-    # Copies of a lookup joined by shuffle; a key holding a large share of the
-    # lines is spread over this many tasks.
-    salt_buckets: int = 8
 
     def with_as_of(self, as_of: _dt.date) -> "RunConfig":
         return replace(self, as_of=as_of)

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from sellerpulse import config as C
 from sellerpulse.functions import calendar, rules
-from sellerpulse.operators import attribution, tagging
+from sellerpulse.operators import tagging
 from sellerpulse.operators.ordering import with_position
-from sellerpulse.plans import flows
+from sellerpulse.plans import flows, history, sell_through, settlement
 from sellerpulse.plans import lines as P
 from sellerpulse.plans import reports as R
 from sellerpulse.plans import segments as S
+from sellerpulse.session import run_dir
 from sellerpulse.sources import lookups as L
 from sellerpulse.sinks.outputs import Outputs, default_outputs
 from sellerpulse.sources import orders as O
@@ -165,60 +166,43 @@ def prior_period_cutoff(spark: SparkSession, tables, config: Config = DEFAULT) -
         F.col("paid_at") < F.lit(cutoff).cast("timestamp_ntz"))
 
 
-def _sized_side(inputs: P.RunInputs, name: str) -> DataFrame:
-    inputs.measure(name)
-    return inputs.side(name)
-
-
 def tag_aged_by_sku(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
-    inputs = _inputs(spark, tables, config)
-    tagged = tagging.tag_aged(_orders(spark, tables), _sized_side(inputs, "aged"))
+    tagged = _inputs(spark, tables, config).join_lookups(_orders(spark, tables), "aged")
     not_amazon = ~F.col("platform").eqNullSafe(C.AMAZON)
-    return tagged.select("order_code", "platform", "sku",
-                         (F.col("is_aged") & not_amazon).alias("is_aged"))
+    return tagged.select("order_code", "platform", "sku", (tagging.is_aged() & not_amazon).alias("is_aged"))
 
 
 def tag_aged_by_warehouse_sku(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
-    inputs = _inputs(spark, tables, config)
-    tagged = tagging.tag_aged(_orders(spark, tables), _sized_side(inputs, "aged"))
+    tagged = _inputs(spark, tables, config).join_lookups(_orders(spark, tables), "aged")
     on_amazon = F.col("platform").eqNullSafe(C.AMAZON)
-    return tagged.select("order_code", "platform", "warehouse", "sku",
-                         (F.col("is_aged") & on_amazon).alias("is_aged"))
+    return tagged.select("order_code", "platform", "warehouse", "sku", (tagging.is_aged() & on_amazon).alias("is_aged"))
 
 
 def tag_launch(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
-    inputs = _inputs(spark, tables, config)
-    tagged = tagging.tag_launch(_orders(spark, tables), _sized_side(inputs, "launch"))
-    return tagged.select("order_code", "platform", "sku", "is_launch")
+    tagged = _inputs(spark, tables, config).join_lookups(_orders(spark, tables), "launch")
+    return tagged.select("order_code", "platform", "sku", tagging.is_launch().alias("is_launch"))
 
 
 def tag_clearance(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
-    inputs = _inputs(spark, tables, config)
-    tagged = tagging.tag_clearance(_typed(spark, tables), _sized_side(inputs, "clearance"))
-    return tagged.select("order_code", "sku", "paid_at", "is_clearance")
+    tagged = _inputs(spark, tables, config).join_lookups(_typed(spark, tables), "clearance")
+    return tagged.select("order_code", "sku", "paid_at", tagging.is_clearance().alias("is_clearance"))
 
 
 def tag_new_dev(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     inputs = _inputs(spark, tables, config)
-    parts = []
-    for period in (C.CURRENT, C.PRIOR):
-        tagged = tagging.tag_new_dev(_orders(spark, tables, period),
-                                     _sized_side(inputs, f"new_dev_{period}"))
-        parts.append(tagged.select(F.lit(period).alias("period"), "order_code", "sku", "dev_flag"))
-    return R.union_all(parts)
+    return R.union_all([
+        inputs.join_lookups(_orders(spark, tables, period), f"new_dev_{period}")
+        .select(F.lit(period).alias("period"), "order_code", "sku", tagging.dev_flag().alias("dev_flag"))
+        for period in (C.CURRENT, C.PRIOR)
+    ])
 
 
 def stock_class(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """The stock class of every stored current line."""
-    inputs = _inputs(spark, tables, config)
-    inputs.measure("aged", "launch", "clearance")
-    lines = _typed(spark, tables)
-    lines = tagging.tag_aged(lines, inputs.side("aged"))
-    lines = tagging.tag_launch(lines, inputs.side("launch"))
-    lines = tagging.tag_clearance(lines, inputs.side("clearance"))
+    lines = _inputs(spark, tables, config).join_lookups(_typed(spark, tables), "aged", "launch", "clearance")
     return lines.select(
         "order_code", "platform", "warehouse", "sku", "paid_at",
-        tagging.stock_class(F.col("is_aged"), F.col("is_launch"), F.col("is_clearance"),
+        tagging.stock_class(tagging.is_aged(), tagging.is_launch(), tagging.is_clearance(),
                             F.col("warehouse")).alias("stock_class"))
 
 
@@ -236,17 +220,13 @@ def _ebay_lines(spark, tables, config) -> DataFrame:
 
 def attribute_by_account(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """Non-eBay lines credited to their account's owner for the assignment month."""
-    inputs = _inputs(spark, tables, config)
-    credited = attribution.attribute_by_account(
-        _non_ebay_lines(spark, tables, config), inputs.side("account_owners"))
+    credited = _inputs(spark, tables, config).join_lookups(_non_ebay_lines(spark, tables, config), "account_owners")
     return credited.select("order_code", "platform", "account", "sku", "owner")
 
 
 def attribute_by_site_sku(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """eBay lines of configured sites credited to the SKU's owner on that site."""
-    inputs = _inputs(spark, tables, config)
-    credited = attribution.attribute_by_site_sku(
-        _ebay_lines(spark, tables, config), inputs.side("product_owners"))
+    credited = _inputs(spark, tables, config).join_lookups(_ebay_lines(spark, tables, config), "product_owners")
     return credited.select("order_code", "site", "sku", "owner")
 
 
@@ -255,10 +235,8 @@ def union_lines(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFr
     cols = ["order_code", "platform", "account", "site", "sku", "owner"]
     inputs = _inputs(spark, tables, config)
     inputs.measure("account_owners", "product_owners")
-    by_account = attribution.attribute_by_account(
-        _non_ebay_lines(spark, tables, config), inputs.side("account_owners"))
-    by_site = attribution.attribute_by_site_sku(
-        _ebay_lines(spark, tables, config), inputs.side("product_owners"))
+    by_account = inputs.join_lookups(_non_ebay_lines(spark, tables, config), "account_owners")
+    by_site = inputs.join_lookups(_ebay_lines(spark, tables, config), "product_owners")
     return by_account.select(*cols).unionByName(by_site.select(*cols))
 
 
@@ -394,6 +372,16 @@ def repeated_lines_report(spark: SparkSession, tables, config: Config = DEFAULT)
     return parts[0].union(parts[1])
 
 
+def monthly_settlement(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
+    """Settled figures per payment month and salesperson over both extracts."""
+    return settlement.monthly_settlement(_inputs(spark, tables, config))
+
+
+def list_sell_through(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
+    """How every launch, new-product, aged-stock and clearance entry sells."""
+    return sell_through.list_sell_through(_inputs(spark, tables, config))
+
+
 def report_order(spark: SparkSession, tables, config: Config = DEFAULT) -> DataFrame:
     """The stock-class report with the position each row takes in the written file."""
     report = sales_by_stock_class(spark, tables, config)
@@ -412,6 +400,19 @@ def write_platform_detail(spark: SparkSession, tables, config: Config = DEFAULT,
     return flows.platform_detail_files(spark, tables, _outputs(spark, outputs), config)
 
 
+def write_personal_statements(spark: SparkSession, tables, config: Config = DEFAULT,
+                              outputs: Outputs | None = None) -> DataFrame:
+    """Each salesperson's own current lines as a file; what the files hold per person."""
+    return flows.personal_statement_files(spark, tables, _outputs(spark, outputs), config)
+
+
+def order_history_load(spark: SparkSession, tables, config: Config = DEFAULT,
+                       root: str | None = None) -> DataFrame:
+    """Load both order extracts into the lasting history under ``root``; their history rows."""
+    store = history.OrderHistory(root or run_dir(spark, "history"))
+    return history.load_order_history(spark, tables, store, config)
+
+
 def write_all_detail(spark: SparkSession, tables, config: Config = DEFAULT,
                      outputs: Outputs | None = None) -> DataFrame:
     """The all-platform detail CSV with titles, read back."""

@@ -14,11 +14,10 @@ with a null owner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerpulse import config as C
-from sellerpulse.operators.joins import left_lookup_on
 
 _ACCOUNT = "account"
 _SITE = "site"
@@ -37,48 +36,37 @@ def owner_side(account_owners: DataFrame, product_owners: DataFrame,
     return by_account.unionByName(by_site)
 
 
-def join_owners(lines: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add ``owner`` (and the side's key columns); ``owners`` is :func:`owner_side`."""
+def owner_keys() -> list[tuple[Column, str]]:
     on_ebay = F.col("platform").eqNullSafe(C.EBAY)
-    return left_lookup_on(lines, owners, [
+    return [
         (F.when(on_ebay, _SITE).otherwise(_ACCOUNT), "_owner_kind"),
         (F.when(on_ebay, F.col("site")).otherwise(F.col("platform")), "_owner_k1"),
         (F.when(on_ebay, F.col("sku")).otherwise(F.col("account")), "_owner_k2"),
-    ])
+    ]
 
 
-def attribute_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add ``owner`` to every line; ``owners`` comes from :func:`owner_side`."""
-    return join_owners(lines, owners).select(*[lines[c] for c in lines.columns], "owner")
+def account_side(account_owners: DataFrame) -> DataFrame:
+    return account_owners.select(F.col("platform").alias("_acct_platform"), F.col("account").alias("_acct_account"),
+                                 F.col("salesperson").alias("owner"))
 
 
-def attribute_by_account(lines: DataFrame, account_owners: DataFrame) -> DataFrame:
-    """Credit lines to the owner of their (platform, account)."""
-    side = _renamed(account_owners, platform="_acct_platform", account="_acct_account",
-                    salesperson="owner")
-    joined = left_lookup_on(lines, side, [(F.col("platform"), "_acct_platform"),
-                                          (F.col("account"), "_acct_account")])
-    return joined.select(*[lines[c] for c in lines.columns], "owner")
+def account_keys() -> list[tuple[Column, str]]:
+    return [(F.col("platform"), "_acct_platform"), (F.col("account"), "_acct_account")]
 
 
-def attribute_by_site_sku(lines: DataFrame, product_owners: DataFrame) -> DataFrame:
-    """Credit lines to the owner of their (site, sku)."""
-    side = _renamed(product_owners, site="_po_site", sku="_po_sku", salesperson="owner")
-    joined = left_lookup_on(lines, side, [(F.col("site"), "_po_site"), (F.col("sku"), "_po_sku")])
-    return joined.select(*[lines[c] for c in lines.columns], "owner")
+def site_sku_side(product_owners: DataFrame) -> DataFrame:
+    return product_owners.select(F.col("site").alias("_po_site"), F.col("sku").alias("_po_sku"),
+                                 F.col("salesperson").alias("owner"))
 
 
-def _renamed(frame: DataFrame, **names: str) -> DataFrame:
-    """Rename columns, keeping any others (such as a salt column) as they are."""
-    return frame.select(*[F.col(c).alias(names[c]) if c in names else F.col(c)
-                          for c in frame.columns])
+def site_sku_keys() -> list[tuple[Column, str]]:
+    return [(F.col("site"), "_po_site"), (F.col("sku"), "_po_sku")]
 
 
 def titles_side(titles: DataFrame) -> DataFrame:
+    """A SKU listed twice in the product master has two titles, and its lines two rows."""
     return titles.select(F.col("sku").alias("_title_sku"), "product_title")
 
 
-def attach_titles(lines: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``product_title``; a SKU listed twice in the product master gives two rows."""
-    joined = left_lookup_on(lines, titles, [(F.col("sku"), "_title_sku")])
-    return joined.select(*[lines[c] for c in lines.columns], "product_title")
+def title_keys() -> list[tuple[Column, str]]:
+    return [(F.col("sku"), "_title_sku")]

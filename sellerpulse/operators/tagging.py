@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sellerpulse import config as C
 from sellerpulse.functions import rules
-from sellerpulse.operators.joins import left_lookup_on
 
 
 def _on(platform: Column, name: str) -> Column:
@@ -26,34 +25,29 @@ def aged_side(aged: DataFrame) -> DataFrame:
                        F.lit(True).alias("_aged_hit"))
 
 
-def join_aged(lines: DataFrame, aged: DataFrame) -> DataFrame:
-    """Add ``_aged_hit``: Amazon lines by warehouse + SKU, others by SKU.
-
-    ``aged`` is the output of :func:`aged_side`.
-    """
+def aged_keys() -> list[tuple[Column, str]]:
+    """Amazon lines are looked up by warehouse + SKU, others by SKU."""
     on_amazon = _on(F.col("platform"), C.AMAZON)
     scope = F.when(on_amazon, C.AGED_SCOPE_AMAZON).otherwise(C.AGED_SCOPE_OTHER)
     key = F.when(on_amazon, F.concat(F.col("warehouse"), F.col("sku"))).otherwise(F.col("sku"))
-    return left_lookup_on(lines, aged, [(scope, "_aged_scope"), (key, "_aged_key")])
+    return [(scope, "_aged_scope"), (key, "_aged_key")]
 
 
 def launch_side(launch: DataFrame) -> DataFrame:
     return launch.select(F.col("sku").alias("_launch_sku"), F.lit(True).alias("_launch_hit"))
 
 
-def join_launch(lines: DataFrame, launch: DataFrame) -> DataFrame:
-    """Add ``_launch_hit``: a Wish line whose SKU is on the launch list."""
-    key = F.when(_on(F.col("platform"), C.WISH), F.col("sku"))
-    return left_lookup_on(lines, launch, [(key, "_launch_sku")])
+def launch_keys() -> list[tuple[Column, str]]:
+    """Only Wish lines are looked up on the launch list."""
+    return [(F.when(_on(F.col("platform"), C.WISH), F.col("sku")), "_launch_sku")]
 
 
 def clearance_side(starts: DataFrame) -> DataFrame:
     return starts.select(F.col("sku").alias("_clr_sku"), "clearance_start")
 
 
-def join_clearance(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``clearance_start``, the SKU's earliest active clearance start."""
-    return left_lookup_on(lines, starts, [(F.col("sku"), "_clr_sku")])
+def clearance_keys() -> list[tuple[Column, str]]:
+    return [(F.col("sku"), "_clr_sku")]
 
 
 def new_dev_side(new_dev: DataFrame, period: str) -> DataFrame:
@@ -61,9 +55,8 @@ def new_dev_side(new_dev: DataFrame, period: str) -> DataFrame:
             .select(F.col("sku").alias("_dev_sku"), F.lit(True).alias("_dev_hit")))
 
 
-def join_new_dev(lines: DataFrame, new_dev: DataFrame) -> DataFrame:
-    """Add ``_dev_hit`` from the period's list of newly developed SKUs."""
-    return left_lookup_on(lines, new_dev, [(F.col("sku"), "_dev_sku")])
+def new_dev_keys() -> list[tuple[Column, str]]:
+    return [(F.col("sku"), "_dev_sku")]
 
 
 def is_aged() -> Column:
@@ -82,26 +75,6 @@ def dev_flag() -> Column:
     return F.when(F.col("_dev_hit"), C.NEW_DEV).otherwise(C.NOT_NEW_DEV)
 
 
-def _tagged(lines: DataFrame, joined: DataFrame, flag, name: str) -> DataFrame:
-    return joined.select(*[lines[c] for c in lines.columns], flag.alias(name))
-
-
-def tag_aged(lines: DataFrame, aged: DataFrame) -> DataFrame:
-    return _tagged(lines, join_aged(lines, aged), is_aged(), "is_aged")
-
-
-def tag_launch(lines: DataFrame, launch: DataFrame) -> DataFrame:
-    return _tagged(lines, join_launch(lines, launch), is_launch(), "is_launch")
-
-
-def tag_clearance(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    return _tagged(lines, join_clearance(lines, starts), is_clearance(), "is_clearance")
-
-
-def tag_new_dev(lines: DataFrame, new_dev: DataFrame) -> DataFrame:
-    return _tagged(lines, join_new_dev(lines, new_dev), dev_flag(), "dev_flag")
-
-
 def stock_class(is_aged: Column, is_launch: Column, is_clearance: Column,
                 warehouse: Column) -> Column:
     """Aged beats launch, launch beats clearance, else domestic or overseas."""

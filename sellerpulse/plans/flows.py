@@ -1,22 +1,16 @@
 """The daily run: enrich both periods, write every report, detail file and table.
 
-Each period's lines are summed once to a report grain (every dimension the
-reports group or filter by), which is kept and feeds all report files, so the
-lines are not scanned once per report.  The current lines themselves are kept
-(memory, spilling to disk) for the detail files; a lost executor only means its
-part is recomputed from the source tables.  The titled current lines are checkpointed
-to the shared folder before the statement table is emptied, and both the
-all-platform detail file and the table are written from that one copy.
-
-Every output is replaced on a rerun with the same ``as_of``: each configured
-platform's detail file of that date, the reports, the segment file's part of each
-period and the statement table, also where the new content is empty.
+One pass over each period's lines gives the totals that all report files come from;
+only these totals are kept, and they are small however many lines there are.  The
+titled current lines are stored once, in the statement table, and the all-platform
+detail file is written from there.
+
+Every output is replaced on a rerun with the same ``as_of``, also where the new content
+is empty: the detail files of a date lie in one folder, which a run replaces as a whole.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +18,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from sellerpulse import config as C
 from sellerpulse.functions.calendar import file_stamp
+from sellerpulse.functions.rules import sum_or_zero
 from sellerpulse.plans import lines as P
 from sellerpulse.plans import reports as R
 from sellerpulse.plans import segments as S
-from sellerpulse.session import reliable_checkpoint
 from sellerpulse.sinks.csv import read_csv, write_csv
 from sellerpulse.sinks.outputs import Outputs
 
-SEGMENT_COLUMNS = ["period_label", "segment", "segment_rank", "profit", "revenue", "refund_profit"]
-
 
 def _stats(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "output string, rows bigint")
@@ -40,40 +32,37 @@ def _stats(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 
 # Detail files -------------------------------------------------------------
 
-def platform_detail(owned: DataFrame, config: C.RunConfig) -> DataFrame:
-    """Current lines as matched (owner not folded), with their file name."""
-    stamp = file_stamp(config.as_of)
-    return (owned.withColumnRenamed("owner", "salesperson")
-            .withColumn("file_name", F.concat(F.col("platform"), F.lit(stamp))))
+def _dated(folder: str, outputs: Outputs, config: C.RunConfig) -> str:
+    return outputs.path(f"{folder}/{file_stamp(config.as_of)}")
 
 
-def platform_detail_stats(detail: DataFrame) -> DataFrame:
-    """Lines and lines without an owner, per detail file."""
-    return detail.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("salesperson").isNull(), 1)).alias("unowned"))
+def write_platform_detail(owned: DataFrame, outputs: Outputs, config: C.RunConfig) -> int:
+    """Current lines as matched (owner not folded), in one CSV folder per platform with lines."""
+    name = F.concat(F.col("platform"), F.lit(file_stamp(config.as_of))).alias("file_name")
+    detail = owned.withColumnRenamed("owner", "salesperson").select("*", name)
+    return write_csv(detail, _dated(C.PLATFORM_DETAIL_DIR, outputs, config), partition_by=["file_name"])
 
 
-def write_platform_detail(owned: DataFrame, outputs: Outputs, config: C.RunConfig) -> DataFrame:
-    """One CSV folder per platform and date; returns the frame that was written.
+def read_platform_detail(spark: SparkSession, outputs: Outputs, schema: StructType, config: C.RunConfig) -> DataFrame:
+    """What the date's files hold; ``schema`` is that of the lines, ``file_name`` is added."""
+    named = StructType(schema.fields + [StructField("file_name", StringType(), True)])
+    return read_csv(spark, _dated(C.PLATFORM_DETAIL_DIR, outputs, config), named)
 
-    A platform without lines gets an empty file, so none of an earlier run remain.
-    """
-    detail = platform_detail(owned, config)
-    for name in _detail_files(config):
-        lines = detail.where(F.col("file_name") == name).drop("file_name")
-        write_csv(lines, outputs.path(f"{C.PLATFORM_DETAIL_DIR}/{name}"))
-    return detail
 
+def write_personal_statements(current: DataFrame, outputs: Outputs, config: C.RunConfig) -> int:
+    """Each salesperson's lines in a CSV folder of their own.
 
-def _detail_files(config: C.RunConfig) -> list[str]:
-    return [f"{platform}{file_stamp(config.as_of)}" for platform in config.platforms]
+    A folder is named by the readable part of the name and a digest of all of it, so
+    different names never share one.  A person with very many lines gets several files.
+    """
+    readable = F.substring(F.regexp_replace("salesperson", r"[^\p{L}\p{N}]+", "_"), 1, 40)
+    person = F.concat(readable, F.lit("-"), F.substring(F.sha2("salesperson", 256), 1, 32))
+    named = current.select("*", person.alias("person")).hint("rebalance", "person")
+    return write_csv(named, _dated(C.PERSONAL_STATEMENT_DIR, outputs, config), partition_by=["person"])
 
 
-def read_platform_detail(spark: SparkSession, outputs: Outputs, schema, config: C.RunConfig) -> DataFrame:
-    files = [read_csv(spark, outputs.path(f"{C.PLATFORM_DETAIL_DIR}/{name}"), schema).withColumn("file_name", F.lit(name))
-             for name in _detail_files(config)]
-    return reduce(DataFrame.union, files)
+def read_personal_statements(spark: SparkSession, outputs: Outputs, schema: StructType, config: C.RunConfig) -> DataFrame:
+    return read_csv(spark, _dated(C.PERSONAL_STATEMENT_DIR, outputs, config), schema).select(*schema.names)
 
 
 def write_all_detail(titled: DataFrame, outputs: Outputs) -> int:
@@ -86,29 +75,25 @@ def read_all_detail(spark: SparkSession, outputs: Outputs, schema) -> DataFrame:
 
 # Report files -------------------------------------------------------------
 
-def _developer_rows(lines: DataFrame, period: str) -> DataFrame:
-    return R.developer_totals(lines, period).select("developer", "profit", "revenue")
-
-
-def current_report_files(grain: DataFrame) -> list[tuple]:
+def current_report_files(totals: DataFrame) -> list[tuple]:
     """(file, frame, sort keys, header) of the current-period report files.
 
-    ``grain`` is the current lines' report grain (:func:`reports.report_grain`).
+    ``totals`` are the current lines' report totals (:func:`reports.report_totals`).
     """
     return [
-        (C.ACCOUNT_REPORT_FILE, R.account_report(grain), ["account"], True),
-        (C.STOCK_CLASS_REPORT_FILE, R.sales_by_stock_class(grain),
-         ["salesperson", "stock_class"], False),
-        (C.SCORECARD_CURRENT_FILE, R.scorecard_from_grain(grain), ["salesperson"], True),
-        (C.DEVELOPER_CURRENT_FILE, _developer_rows(grain, C.CURRENT), ["developer"], True),
+        (C.ACCOUNT_REPORT_FILE, R.account_totals(totals), ["account"], True),
+        (C.STOCK_CLASS_REPORT_FILE, R.stock_class_totals(totals), ["salesperson", "stock_class"], False),
+        (C.SCORECARD_CURRENT_FILE, R.scorecard_totals(totals), ["salesperson"], True),
+        (C.DEVELOPER_CURRENT_FILE, R.new_product_totals(totals), ["developer"], True),
     ]
 
 
-def prior_report_files(grain: DataFrame) -> list[tuple]:
-    """The prior-period report files, from the prior lines' report grain."""
+def prior_report_files(totals: DataFrame) -> list[tuple]:
+    """The prior-period report files, from the prior lines' report totals."""
     return [
-        (C.DEVELOPER_PRIOR_FILE, _developer_rows(grain, C.PRIOR), ["developer"], True),
-        (C.SCORECARD_PRIOR_FILE, R.sales_by_salesperson(grain), ["salesperson"], True),
+        (C.DEVELOPER_PRIOR_FILE, R.new_product_totals(totals), ["developer"], True),
+        (C.SCORECARD_PRIOR_FILE, R.scorecard_totals(totals).select("salesperson", "profit", "revenue"),
+         ["salesperson"], True),
     ]
 
 
@@ -120,29 +105,28 @@ def write_report_files(spark: SparkSession, files: list[tuple], outputs: Outputs
 
 # Segment file -------------------------------------------------------------
 
-def _labelled(segments: DataFrame, period: str) -> DataFrame:
-    return segments.select(F.lit(C.PERIOD_LABELS[period]).alias("period_label"), *segments.columns)
+# Folders of the segment file, named so that the current period comes first.
+_SEGMENT_PARTS = {C.CURRENT: 1, C.PRIOR: 2}
+
+SEGMENT_FILE_SCHEMA = StructType([
+    StructField("period_label", StringType(), True), StructField("segment", StringType(), True),
+    StructField("segment_rank", IntegerType(), True), StructField("profit", DoubleType(), True),
+    StructField("revenue", DoubleType(), True), StructField("refund_profit", DoubleType(), True),
+])
 
 
 def write_segments(segments: DataFrame, period: str, outputs: Outputs) -> int:
     """Current rows replace the whole file; prior rows replace only the prior part."""
+    part = _SEGMENT_PARTS[period]
+    labelled = segments.select(F.lit(C.PERIOD_LABELS[period]).alias("period_label"), *segments.columns)
     if period == C.CURRENT:
-        return write_csv(_labelled(segments, period), outputs.path(C.SEGMENT_FILE),
-                         partition_by=["period_label"], sort_by=["segment_rank"])
-    part = f"{C.SEGMENT_FILE}/period_label={C.PERIOD_LABELS[period]}"
-    return write_csv(segments, outputs.path(part), sort_by=["segment_rank"])
-
-
-SEGMENT_FILE_SCHEMA = StructType([
-    StructField("segment", StringType(), True), StructField("segment_rank", IntegerType(), True),
-    StructField("profit", DoubleType(), True), StructField("revenue", DoubleType(), True),
-    StructField("refund_profit", DoubleType(), True), StructField("period_label", StringType(), True),
-])
+        return write_csv(labelled.withColumn("part", F.lit(part)), outputs.path(C.SEGMENT_FILE),
+                         partition_by=["part"], sort_by=["segment_rank"])
+    return write_csv(labelled, outputs.path(f"{C.SEGMENT_FILE}/part={part}"), sort_by=["segment_rank"])
 
 
 def read_segments(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    frame = read_csv(spark, outputs.path(C.SEGMENT_FILE), SEGMENT_FILE_SCHEMA)
-    return frame.select(*SEGMENT_COLUMNS)
+    return read_csv(spark, outputs.path(C.SEGMENT_FILE), SEGMENT_FILE_SCHEMA).select(*SEGMENT_FILE_SCHEMA.names)
 
 
 # Flows --------------------------------------------------------------------
@@ -168,36 +152,35 @@ class DailyRun:
             frame.unpersist()
         self._kept.clear()
 
+    def totals(self, lines: DataFrame) -> DataFrame:
+        return self.keep(R.report_totals(lines))
+
     def current_flow(self) -> list[tuple[str, int]]:
         """Per-platform detail, current reports and the current segment rows."""
         self.inputs.measure()
-        owned = self.keep(P.current_lines(self.inputs))
-        current = P.with_salesperson(owned)
-        self.current = current
-        written_detail = write_platform_detail(owned, self.outputs, self.config)
-        details = platform_detail_stats(written_detail).collect()
-        grain = self.keep(R.report_grain(current, R.CURRENT_GRAIN))
-        written = write_report_files(self.spark, current_report_files(grain), self.outputs)
-        segment_rows = write_segments(S.segment_report(grain), C.CURRENT, self.outputs)
-        counts = dict((name, rows) for name, rows, _ in written)
-        self.report_files = written
+        owned = P.current_lines(self.inputs)
+        self.current = P.with_salesperson(owned)
+        detail_rows = write_platform_detail(owned, self.outputs, self.config)
+        totals = self.totals(self.current)
+        written = write_report_files(self.spark, current_report_files(totals), self.outputs)
+        segment_rows = write_segments(S.segment_report_of(R.place_totals(totals)), C.CURRENT, self.outputs)
+        counts = {name: rows for name, rows, _ in written}
         return [
             ("stock_class_report", counts[C.STOCK_CLASS_REPORT_FILE]),
             ("scorecard_current", counts[C.SCORECARD_CURRENT_FILE]),
             ("account_report", counts[C.ACCOUNT_REPORT_FILE]),
             ("developer_current", counts[C.DEVELOPER_CURRENT_FILE]),
             ("segment_current", segment_rows),
-            ("platform_detail", sum(row["rows"] for row in details)),
+            ("platform_detail", detail_rows),
         ]
 
     def prior_flow(self) -> list[tuple[str, int]]:
         """Prior scorecard, prior developer rows and the prior segment rows."""
         self.inputs.measure()
-        grain = self.keep(R.report_grain(P.prior_period_lines(self.inputs), R.PRIOR_GRAIN))
-        written = write_report_files(self.spark, prior_report_files(grain), self.outputs)
-        segment_rows = write_segments(S.segment_report(grain), C.PRIOR, self.outputs)
-        counts = dict((name, rows) for name, rows, _ in written)
-        self.report_files = getattr(self, "report_files", []) + written
+        totals = self.totals(P.prior_period_lines(self.inputs))
+        written = write_report_files(self.spark, prior_report_files(totals), self.outputs)
+        segment_rows = write_segments(S.segment_report_of(R.place_totals(totals)), C.PRIOR, self.outputs)
+        counts = {name: rows for name, rows, _ in written}
         return [
             ("scorecard_prior", counts[C.SCORECARD_PRIOR_FILE]),
             ("developer_prior", counts[C.DEVELOPER_PRIOR_FILE]),
@@ -205,10 +188,9 @@ class DailyRun:
         ]
 
     def publish(self) -> list[tuple[str, int]]:
-        """All-platform detail with titles and the statement table, from one copy."""
-        titled = reliable_checkpoint(P.titled_lines(self.inputs, self.current))
-        rows = write_all_detail(titled, self.outputs)
-        self.outputs.statement.replace(P.statement_projection(titled), materialized=True)
+        """The statement table, and the all-platform detail with titles from the stored rows."""
+        stored = self.outputs.statement.replace(P.statement_projection(P.titled_lines(self.inputs, self.current)))
+        rows = write_all_detail(P.titled_statement(stored), self.outputs)
         return [("all_detail", rows), ("statement", rows)]
 
 
@@ -261,8 +243,8 @@ def write_reports(spark: SparkSession, tables, outputs: Outputs,
     run = DailyRun(spark, tables, outputs, config)
     try:
         run.inputs.measure()
-        current = run.keep(R.report_grain(P.current_period_lines(run.inputs), R.CURRENT_GRAIN))
-        prior = run.keep(R.report_grain(P.prior_period_lines(run.inputs), R.PRIOR_GRAIN))
+        current = run.totals(P.current_period_lines(run.inputs))
+        prior = run.totals(P.prior_period_lines(run.inputs))
         written = write_report_files(
             spark, current_report_files(current) + prior_report_files(prior), outputs)
     finally:
@@ -272,14 +254,22 @@ def write_reports(spark: SparkSession, tables, outputs: Outputs,
 
 def platform_detail_files(spark: SparkSession, tables, outputs: Outputs,
                           config: C.RunConfig = C.DEFAULT_CONFIG) -> DataFrame:
-    """Write the per-platform detail files and count what the files hold."""
-    owned = P.current_lines(P.RunInputs(spark, tables, config)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        detail = write_platform_detail(owned, outputs, config)
-    finally:
-        owned.unpersist()
-    schema = StructType([f for f in detail.schema.fields if f.name != "file_name"])
-    return platform_detail_stats(read_platform_detail(spark, outputs, schema, config))
+    """Write the per-platform detail files; lines and lines without an owner that each file holds."""
+    owned = P.current_lines(P.RunInputs(spark, tables, config))
+    write_platform_detail(owned, outputs, config)
+    stored = read_platform_detail(spark, outputs, owned.withColumnRenamed("owner", "salesperson").schema, config)
+    return stored.groupBy("file_name").agg(
+        F.count("*").alias("rows"), F.count(F.when(F.col("salesperson").isNull(), 1)).alias("unowned"))
+
+
+def personal_statement_files(spark: SparkSession, tables, outputs: Outputs,
+                             config: C.RunConfig = C.DEFAULT_CONFIG) -> DataFrame:
+    """Write each salesperson's own lines to their file; what the files hold per person."""
+    current = P.current_period_lines(P.RunInputs(spark, tables, config))
+    write_personal_statements(current, outputs, config)
+    return read_personal_statements(spark, outputs, current.schema, config).groupBy("salesperson").agg(
+        F.count("*").alias("lines"), sum_or_zero(F.col("profit")).cast("double").alias("profit"),
+        sum_or_zero(F.col("revenue")).cast("double").alias("revenue"))
 
 
 def segment_report_file(spark: SparkSession, tables, outputs: Outputs,

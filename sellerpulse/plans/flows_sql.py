@@ -71,3 +71,7 @@ WRITE_REPORTS_SQL = with_lines("\nUNION ALL\n".join(
 WRITE_PLATFORM_DETAIL_SQL = with_lines(f"""SELECT platform || '{_STAMP}' AS file_name,
   CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE owner IS NULL) AS BIGINT) AS unowned
 FROM current_owned_lines GROUP BY platform""")
+
+WRITE_PERSONAL_STATEMENTS_SQL = with_lines("""SELECT salesperson, COUNT(*) AS lines,
+  CAST(COALESCE(SUM(profit), 0) AS DOUBLE) AS profit, CAST(COALESCE(SUM(revenue), 0) AS DOUBLE) AS revenue
+FROM current_period_lines GROUP BY salesperson""")

@@ -15,7 +15,7 @@ from sellerpulse import config as C
 from sellerpulse.functions import rules
 from sellerpulse.functions.calendar import prior_cutoff
 from sellerpulse.operators import attribution, tagging
-from sellerpulse.operators.joins import LookupSides, count_rows
+from sellerpulse.operators.joins import Lookup, LookupSides, count_rows
 from sellerpulse.sources import lookups as L
 from sellerpulse.sources.orders import filtered_lines, period_lines
 
@@ -28,8 +28,7 @@ class RunInputs:
         self.config = config
         self._cache: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
-        self.sides = LookupSides(config.broadcast_row_limit, self.table_rows,
-                                 config.salt_buckets)
+        self.sides = LookupSides(config.broadcast_row_limit, self.table_rows)
         self._sides_built = False
 
     def table(self, name: str) -> DataFrame:
@@ -66,30 +65,39 @@ class RunInputs:
     def aged_list(self) -> DataFrame:
         return L.aged_list(self.table("sku_lists"))
 
+    def clearance_start_lists(self) -> DataFrame:
+        """All active clearance starts of each SKU, in order."""
+        return self.clearance_schedule().groupBy(F.col("sku").alias("_start_sku")).agg(
+            F.array_sort(F.collect_set("starts_at")).alias("starts"))
+
     def _build_sides(self) -> None:
         if self._sides_built:
             return
-        lists = {"sku_lists": 1}
-        sites = len(self.config.ebay_sites)
-        add = self.sides.add
-        add("aged", lambda: tagging.aged_side(self.aged_list()), lists)
-        add("launch", lambda: tagging.launch_side(self.launch_list()), lists)
-        add("clearance", lambda: tagging.clearance_side(
-            L.clearance_starts(self.clearance_schedule())), {"clearance_items": 1})
+        lists, items, product = {"sku_lists": 1}, {"clearance_items": 1}, {"product": len(self.config.ebay_sites)}
+
+        def add(name: str, build, bound: dict[str, int], keys) -> None:
+            self.sides.add(name, Lookup(build, bound, keys))
+
+        add("aged", lambda: tagging.aged_side(self.aged_list()), lists, tagging.aged_keys)
+        add("launch", lambda: tagging.launch_side(self.launch_list()), lists, tagging.launch_keys)
+        add("clearance", lambda: tagging.clearance_side(L.clearance_starts(self.clearance_schedule())), items,
+            tagging.clearance_keys)
+        add("clearance_starts", self.clearance_start_lists, items, lambda: [(F.col("sku"), "_start_sku")])
         for period in (C.CURRENT, C.PRIOR):
-            add(f"new_dev_{period}",
-                lambda period=period: tagging.new_dev_side(self.new_dev_list(), period), lists)
-        add("owners", lambda: attribution.owner_side(
-            self.account_owners(), self.product_owners(), self.config),
-            {"account_assign": 1, "product": sites})
-        add("account_owners", self.account_owners, {"account_assign": 1})
-        add("product_owners", self.product_owners, {"product": sites})
-        add("titles", lambda: attribution.titles_side(self.product_titles()), {"product": 1})
+            add(f"new_dev_{period}", lambda period=period: tagging.new_dev_side(self.new_dev_list(), period), lists,
+                tagging.new_dev_keys)
+        add("owners", lambda: attribution.owner_side(self.account_owners(), self.product_owners(), self.config),
+            {"account_assign": 1, **product}, attribution.owner_keys)
+        add("account_owners", lambda: attribution.account_side(self.account_owners()), {"account_assign": 1},
+            attribution.account_keys)
+        add("product_owners", lambda: attribution.site_sku_side(self.product_owners()), product, attribution.site_sku_keys)
+        add("titles", lambda: attribution.titles_side(self.product_titles()), {"product": 1}, attribution.title_keys)
         self._sides_built = True
 
-    def side(self, name: str) -> DataFrame:
+    def join_lookups(self, lines: DataFrame, *names: str) -> DataFrame:
+        """The lines with the columns of the named lookups; none is lost if nothing matches."""
         self._build_sides()
-        return self.sides.side(name)
+        return self.sides.join(lines, *names)
 
     def measure(self, *names: str) -> dict[str, int]:
         """Row bounds of the named lookups, from one count of their source tables."""
@@ -108,13 +116,8 @@ def current_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
     such as a stream of new lines.  The plan is one chain of left joins to the
     lookups followed by a single projection of every rule.
     """
-    inputs.measure("aged", "launch", "clearance", "new_dev_current", "owners")
     lines = inputs.period_lines(C.CURRENT) if raw is None else filtered_lines(raw, inputs.config)
-    joined = tagging.join_aged(lines, inputs.side("aged"))
-    joined = tagging.join_launch(joined, inputs.side("launch"))
-    joined = tagging.join_clearance(joined, inputs.side("clearance"))
-    joined = tagging.join_new_dev(joined, inputs.side("new_dev_current"))
-    joined = attribution.join_owners(joined, inputs.side("owners"))
+    joined = inputs.join_lookups(lines, "aged", "launch", "clearance", "new_dev_current", "owners")
     order_type = F.col("order_type")
     price = rules.zero_resend_cost(order_type, F.col("avg_purchase_price"))
     computed = {
@@ -136,12 +139,9 @@ def prior_lines(inputs: RunInputs, raw: DataFrame | None = None) -> DataFrame:
     They are credited to the owners of the current assignment month, so the two
     periods compare the same people.
     """
-    inputs.measure("new_dev_prior", "owners")
     cutoff = F.lit(prior_cutoff(inputs.config.as_of)).cast("timestamp_ntz")
     lines = inputs.period_lines(C.PRIOR) if raw is None else filtered_lines(raw, inputs.config)
-    joined = tagging.join_new_dev(lines.where(F.col("paid_at") < cutoff),
-                                  inputs.side("new_dev_prior"))
-    joined = attribution.join_owners(joined, inputs.side("owners"))
+    joined = inputs.join_lookups(lines.where(F.col("paid_at") < cutoff), "new_dev_prior", "owners")
     revenue = rules.zero_refund_revenue(F.col("order_type"), F.col("revenue"))
     return joined.select(
         *[revenue.alias(c) if c == "revenue" else F.col(c) for c in C.ORDER_COLUMNS],
@@ -171,10 +171,14 @@ def loss_lines(current: DataFrame) -> DataFrame:
 
 def titled_lines(inputs: RunInputs, current: DataFrame) -> DataFrame:
     """Current lines with the product title, for the detail file and the statement."""
-    inputs.measure("titles")
-    return attribution.attach_titles(current, inputs.side("titles"))
+    return inputs.join_lookups(current, "titles").select(*current.columns, "product_title")
 
 
 def statement_projection(titled: DataFrame) -> DataFrame:
     """Rename titled lines to the statement table's database column names."""
     return titled.select(*[F.col(ours).alias(theirs) for ours, theirs in C.STATEMENT_COLUMNS])
+
+
+def titled_statement(statement: DataFrame) -> DataFrame:
+    """The titled lines that rows of the statement table came from."""
+    return statement.select(*[F.col(theirs).alias(ours) for ours, theirs in C.STATEMENT_COLUMNS])

@@ -168,46 +168,79 @@ def late_lines_report(lines: DataFrame, month_start) -> DataFrame:
         F.max("paid_at").alias("last_paid_at"))
 
 
-# Report grain ---------------------------------------------------------------
+# Report totals --------------------------------------------------------------
 #
-# Every report of the daily run groups by a subset of these dimensions, so
-# summing the lines once to this grain lets all of them be derived from a table
-# whose size follows the number of accounts, sites, warehouses and people, not
-# the number of lines.  Decimal sums of sums are exact.
+# All reports of the daily run come from one pass over a period's lines.  It groups them
+# in four ways at once, so what is kept has a row per person and stock class, per account,
+# per developer and per place, however many lines there are.
 
-CURRENT_GRAIN = ("salesperson", "stock_class", "account", "platform", "site", "warehouse",
-                 "developer", "dev_flag")
-PRIOR_GRAIN = ("salesperson", "account", "platform", "site", "warehouse", "developer",
-               "dev_flag")
+PEOPLE, ACCOUNTS, DEVELOPERS, PLACES = "people", "accounts", "developers", "places"
+_GROUPS = {PEOPLE: ("salesperson", "stock_class"), ACCOUNTS: ("account",), DEVELOPERS: ("new_product_developer",),
+           PLACES: ("platform", "site", "warehouse")}
 
 
-def report_grain(lines: DataFrame, keys) -> DataFrame:
-    """Lines summed per report dimensions, refund marker and loss flag.
+def report_totals(lines: DataFrame) -> DataFrame:
+    """Sums per person and stock class, account, developer of new products, and place.
 
-    ``order_type`` keeps only the refund marker and ``is_loss`` marks loss
-    lines, the two line-level tests the reports make; ``goods_value`` sums with
-    missing values as 0, as aged goods value counts them.
+    ``kind`` says which of these a row is.  Prior lines have no stock class or goods value.
     """
-    refund = F.when(rules.is_refund(F.col("order_type")), C.REFUND).alias("order_type")
-    loss = rules.is_loss_line(F.col("order_type"), F.col("profit")).alias("is_loss")
-    goods = (F.sum(F.coalesce(F.col("goods_value"), F.lit(0))) if "goods_value" in lines.columns
-             else F.lit(None).cast("decimal(28,4)"))
-    return lines.groupBy(*keys, refund, loss).agg(
-        F.sum("profit").alias("profit"), F.sum("revenue").alias("revenue"),
-        goods.alias("goods_value"))
+    missing = {"stock_class": "string", "goods_value": "decimal(18,4)"}
+    lines = lines.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in missing.items() if name not in lines.columns],
+                         F.when(F.col("dev_flag") == C.NEW_DEV, F.col("developer")).alias("new_product_developer"))
+    refund, fba = rules.is_refund(F.col("order_type")), rules.is_fba(F.col("_warehouse"))
+    loss, aged = rules.is_loss_line(F.col("order_type"), F.col("profit")), rules.is_aged(F.col("_stock_class"))
+    measures = {
+        "profit": F.col("profit"), "revenue": F.col("revenue"), "refund_profit": F.when(refund, F.col("profit")),
+        "fba_revenue": F.when(fba, F.col("revenue")), "fba_profit": F.when(fba, F.col("profit")),
+        "aged_goods_value": F.when(aged, F.coalesce("goods_value", F.lit(0))),
+        "loss_profit": F.when(loss, F.col("profit")), "loss_profit_non_aged": F.when(loss & ~aged, F.col("profit")),
+    }
+    # A grouped column is null in the rows of other groupings, so measures read copies.
+    keys = [F.col(name) for names in _GROUPS.values() for name in names]
+    valued = lines.select("*", F.col("warehouse").alias("_warehouse"), F.col("stock_class").alias("_stock_class")).select(
+        *keys, *[value.alias(f"_{name}") for name, value in measures.items()])
+    kind = F.coalesce(*[F.when(F.grouping(names[0]) == 0, name) for name, names in _GROUPS.items()])
+    sets = [[F.col(name) for name in names] for names in _GROUPS.values()]
+    return valued.groupingSets(sets, *keys).agg(kind.alias("kind"), *[F.sum(f"_{name}").alias(name) for name in measures])
 
 
-def scorecard_from_grain(grain: DataFrame) -> DataFrame:
-    """The salesperson scorecard from the report grain (see :func:`salesperson_scorecard`)."""
-    aged = rules.is_aged(F.col("stock_class"))
-    loss = F.col("is_loss")
-    return grain.groupBy("salesperson").agg(
-        _double(sum_or_zero(F.col("profit")), "profit"),
-        _double(sum_or_zero(F.col("revenue")), "revenue"),
-        _double(F.sum(F.when(aged, F.col("goods_value"))), "aged_goods_value"),
-        _double(F.sum(F.when(loss, F.col("profit"))), "loss_profit"),
-        _double(F.sum(F.when(loss & ~aged, F.col("profit"))), "loss_profit_non_aged"),
-    )
+def _totals(totals: DataFrame, kind: str) -> DataFrame:
+    return totals.where(F.col("kind") == kind)
+
+
+def _doubles(*names: str, missing_as_zero: bool = True):
+    return [_double(F.coalesce(name, F.lit(0)) if missing_as_zero else F.col(name), name) for name in names]
+
+
+def stock_class_totals(totals: DataFrame) -> DataFrame:
+    """:func:`sales_by_stock_class` from the report totals."""
+    return _totals(totals, PEOPLE).where("salesperson is not null and stock_class is not null").select(
+        "salesperson", "stock_class", *_doubles("profit", "revenue"))
+
+
+def scorecard_totals(totals: DataFrame) -> DataFrame:
+    """:func:`salesperson_scorecard` from the report totals."""
+    subsets = ("aged_goods_value", "loss_profit", "loss_profit_non_aged")
+    people = _totals(totals, PEOPLE).groupBy("salesperson").agg(
+        *[F.sum(name).alias(name) for name in ("profit", "revenue", *subsets)])
+    return people.select("salesperson", *_doubles("profit", "revenue"), *_doubles(*subsets, missing_as_zero=False))
+
+
+def account_totals(totals: DataFrame) -> DataFrame:
+    """:func:`account_report` from the report totals."""
+    return _totals(totals, ACCOUNTS).where("account is not null").select(
+        "account", *_doubles("revenue", "profit", "fba_revenue", "fba_profit"))
+
+
+def new_product_totals(totals: DataFrame) -> DataFrame:
+    """One period's part of :func:`developer_report`, without the period."""
+    return _totals(totals, DEVELOPERS).where("new_product_developer is not null").select(
+        F.col("new_product_developer").alias("developer"), *_doubles("profit", "revenue"))
+
+
+def place_totals(totals: DataFrame) -> DataFrame:
+    """The sums that the segment report starts from."""
+    return _totals(totals, PLACES).select("platform", "site", "warehouse", "profit", "revenue", "refund_profit")
 
 
 def union_all(frames) -> DataFrame:

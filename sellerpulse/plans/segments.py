@@ -1,10 +1,8 @@
 """The segment report: sites, UK split, Amazon fulfilment and warehouse groups.
 
 Segments overlap (a UK FBA line counts for its site, for `UK, for amazonFBA and
-for FBA仓), so every line is expanded into the labels it belongs to, at most four,
-and all segments are summed by one aggregation.  The expansion is a narrow step
-before the map-side partial aggregation, so the shuffle carries one partial row
-per segment per task.
+for FBA仓).  Lines are first summed by platform, site and warehouse; each of these few
+sums is then expanded into the labels it belongs to, at most four.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from sellerpulse.functions.rules import sum_or_zero
 
 # Kinds of segment; the report lists them in this order.
 SITE, UK_SPLIT, FULFILMENT, WAREHOUSE = 0, 1, 2, 3
+MEASURES = ("profit", "revenue", "refund_profit")
 
 
 def _labels(kinds) -> Column:
@@ -31,19 +30,25 @@ def _labels(kinds) -> Column:
     return F.array(*[F.struct(F.lit(k).alias("kind"), exprs[k].alias("segment")) for k in kinds])
 
 
+def place_sums(lines: DataFrame, keys=()) -> DataFrame:
+    """Lines summed by everything a segment can depend on; the null of a place counts as one."""
+    refund = rules.is_refund(F.col("order_type"))
+    return lines.groupBy(*keys, "platform", "site", "warehouse").agg(
+        F.sum("profit").alias("profit"), F.sum("revenue").alias("revenue"),
+        F.sum(F.when(refund, F.col("profit"))).alias("refund_profit"))
+
+
+def segments_of(sums: DataFrame, kinds=(SITE, UK_SPLIT, FULFILMENT, WAREHOUSE), keys=()) -> DataFrame:
+    """The segments' measures from :func:`place_sums`."""
+    labelled = sums.select(*keys, *MEASURES, F.explode(_labels(kinds)).alias("label")).where("label.segment is not null")
+    return (labelled.groupBy(*keys, F.col("label.kind").alias("kind"), F.col("label.segment").alias("segment"))
+            .agg(*[sum_or_zero(F.col(name)).cast("double").alias(name) for name in MEASURES]))
+
+
 def segment_measures(lines: DataFrame, kinds=(SITE, UK_SPLIT, FULFILMENT, WAREHOUSE),
                      keys=()) -> DataFrame:
     """profit, revenue and refund_profit per segment (and per extra ``keys``)."""
-    refund = rules.is_refund(F.col("order_type"))
-    exploded = lines.select(
-        *keys, "profit", "revenue", "order_type",
-        F.explode(_labels(kinds)).alias("label"),
-    ).where(F.col("label.segment").isNotNull())
-    return (exploded
-            .groupBy(*keys, F.col("label.kind").alias("kind"), F.col("label.segment").alias("segment"))
-            .agg(sum_or_zero(F.col("profit")).cast("double").alias("profit"),
-                 sum_or_zero(F.col("revenue")).cast("double").alias("revenue"),
-                 sum_or_zero(F.when(refund, F.col("profit"))).cast("double").alias("refund_profit")))
+    return segments_of(place_sums(lines, keys), kinds, keys)
 
 
 def _fixed_rank() -> Column:
@@ -65,9 +70,13 @@ def rank_segments(measures: DataFrame, keys=()) -> DataFrame:
     return measures.withColumn("segment_rank", F.row_number().over(window))
 
 
+def segment_report_of(sums: DataFrame) -> DataFrame:
+    """The segment report from :func:`place_sums`."""
+    return rank_segments(segments_of(sums)).select("segment", "segment_rank", *MEASURES)
+
+
 def segment_report(lines: DataFrame) -> DataFrame:
-    ranked = rank_segments(segment_measures(lines))
-    return ranked.select("segment", "segment_rank", "profit", "revenue", "refund_profit")
+    return segment_report_of(place_sums(lines))
 
 
 def stack_periods(current: DataFrame, prior: DataFrame) -> DataFrame:

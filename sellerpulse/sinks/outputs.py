@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from sellerpulse import config as C
 from sellerpulse.session import run_dir
-from sellerpulse.sinks.statement import FolderTable, JdbcTable
+from sellerpulse.sinks.folder_table import FolderTable
+from sellerpulse.sinks.statement import JdbcTable
 
 # JDBC driver of the embedded Derby database that ships with Spark.
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"

@@ -1,4 +1,4 @@
-"""The statement table: the current lines under their database column names.
+"""The statement table kept in a database.
 
 The table is replaced on every run.  Spark's JDBC writer truncates the table and
 then inserts, keeping its column definitions.  Truncation happens before the
@@ -17,21 +17,6 @@ from sellerpulse import config as C
 from sellerpulse.session import reliable_checkpoint
 
 
-@dataclass(frozen=True)
-class FolderTable:
-    """A table kept as Parquet files in a folder that all executors reach."""
-
-    path: str
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
-    def replace(self, frame: DataFrame, materialized: bool = False) -> None:
-        """Overwrite the table with ``frame``, which is computed first."""
-        ready = frame if materialized else reliable_checkpoint(frame)
-        ready.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
-
 @dataclass(frozen=True)
 class JdbcTable:
     """A table in a database reached through JDBC."""
@@ -47,15 +32,12 @@ class JdbcTable:
         props = {"preferTimestampNTZ": "true", **self.properties}
         return spark.read.jdbc(self.url, self.table, properties=props)
 
-    def replace(self, frame: DataFrame, materialized: bool = False) -> None:
-        """Truncate the table and insert ``frame``, which is computed first.
-
-        ``materialized`` says the caller has already checkpointed ``frame``.
-        """
-        ready = frame if materialized else reliable_checkpoint(frame)
-        if self.write_partitions:
-            ready = ready.repartition(self.write_partitions)
-        (ready.write.mode("overwrite")
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Truncate the table and insert ``frame``, computed first; returns the computed rows."""
+        ready = reliable_checkpoint(frame)
+        rows = ready.repartition(self.write_partitions) if self.write_partitions else ready
+        (rows.write.mode("overwrite")
          .option("truncate", "true")
          .option("batchsize", str(self.batch_size))
          .jdbc(self.url, self.table, properties=dict(self.properties)))
+        return ready

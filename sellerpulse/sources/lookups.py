@@ -26,14 +26,17 @@ def read_table(spark: SparkSession, tables, name: str,
     return source.read(spark, name)
 
 
-def account_owners(account_assign: DataFrame, month: str) -> DataFrame:
-    """Account to salesperson for one assignment month, without placeholders."""
+def account_owners_by_month(account_assign: DataFrame) -> DataFrame:
+    """Account to salesperson for every assignment month, without placeholders."""
     performance = F.col("performance")
     return account_assign.where(
-        (F.col("createtime") == month)
-        & performance.isNotNull()
-        & ~performance.isin(list(C.ACCOUNT_PLACEHOLDERS))
-    ).select("platform", "account", performance.alias("salesperson"))
+        performance.isNotNull() & ~performance.isin(list(C.ACCOUNT_PLACEHOLDERS))
+    ).select("platform", "account", performance.alias("salesperson"), F.col("createtime").alias("month"))
+
+
+def account_owners(account_assign: DataFrame, month: str) -> DataFrame:
+    """Account to salesperson for one assignment month, without placeholders."""
+    return account_owners_by_month(account_assign).where(F.col("month") == month).drop("month")
 
 
 def account_owners_for(account_assign: DataFrame, config: C.RunConfig) -> DataFrame:

@@ -5,8 +5,10 @@ joined to each micro-batch (broadcast when their size bound allows).  Progress
 and aggregation state live in a checkpoint folder under the shared folder, so a
 stopped or failed query resumes where it left off:
 
-* line facts and statement rows go to a file sink, whose commit log makes every
-  micro-batch land exactly once, also when it is retried;
+* line facts go to a file sink, whose commit log makes every micro-batch land exactly
+  once, also when it is retried;
+* statement rows go to the statement table that the daily run fills, one part per
+  micro-batch;
 * running totals are kept as streaming state; each micro-batch replaces the
   published result table with the complete, current totals, so a retried batch
   publishes the same table again.
@@ -25,6 +27,8 @@ from sellerpulse.functions.rules import sum_or_zero
 from sellerpulse.plans import lines as P
 from sellerpulse.plans import segments as S
 from sellerpulse.session import run_dir
+from sellerpulse.sinks.folder_table import FolderTable
+from sellerpulse.sinks.outputs import folder_outputs
 from sellerpulse.sources.orders import bind_order_schema
 from sellerpulse.sources.tables import as_source
 
@@ -76,20 +80,31 @@ def start_current_lines(inputs: P.RunInputs, stream: DataFrame, places: StreamPl
 
 
 def start_statement_append(inputs: P.RunInputs, stream: DataFrame, places: StreamPlaces,
-                           available_now: bool = True,
-                           interval: str | None = None) -> StreamingQuery:
-    """Append titled lines under the statement's column names, exactly once."""
+                           available_now: bool = True, interval: str | None = None,
+                           table: FolderTable | None = None) -> StreamingQuery:
+    """Add titled lines to the statement table, by default one in the output folder.
+
+    Each batch is a part of the table named by the stream and the batch's number, so a
+    batch that is retried replaces itself.
+    """
+    target = table or statement_table(places)
     lines = P.current_period_lines(inputs, stream)
-    projected = P.statement_projection(P.titled_lines(inputs, lines))
-    writer = (projected.writeStream.format("parquet").outputMode("append")
-              .option("path", places.output).option("checkpointLocation", places.checkpoint))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        target.put(f"{places.checkpoint}/{batch_id}", batch)
+
+    writer = (P.statement_projection(P.titled_lines(inputs, lines)).writeStream.outputMode("append")
+              .foreachBatch(add).option("checkpointLocation", places.checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
+def statement_table(places: StreamPlaces) -> FolderTable:
+    return folder_outputs(places.output).statement
+
+
 def _replace_result(path: str, finish=None):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(path)
+        FolderTable(path).replace(finish(batch) if finish else batch)
     return publish
 
 
@@ -112,14 +127,8 @@ def start_segment_totals(inputs: P.RunInputs, stream: DataFrame, places: StreamP
                          interval: str | None = None) -> StreamingQuery:
     """The running segment report; ranks are given to each published result."""
     lines = P.current_period_lines(inputs, stream)
-    measures = S.segment_measures(lines)
-
-    def ranked(batch: DataFrame) -> DataFrame:
-        return S.rank_segments(batch).select(
-            "segment", "segment_rank", "profit", "revenue", "refund_profit")
-
-    writer = (measures.writeStream.outputMode("complete")
-              .foreachBatch(_replace_result(places.output, ranked))
+    writer = (S.place_sums(lines).writeStream.outputMode("complete")
+              .foreachBatch(_replace_result(places.output, S.segment_report_of))
               .option("checkpointLocation", places.checkpoint))
     return _trigger(writer, available_now, interval).start()
 
@@ -131,13 +140,17 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _published(spark: SparkSession, places: StreamPlaces) -> DataFrame:
+    return FolderTable(places.output).read(spark)
+
+
 def _run(spark, tables, config, name, start, work_dir=None, source_path=None,
-         max_files_per_trigger=None) -> DataFrame:
+         max_files_per_trigger=None, read=_published) -> DataFrame:
     places = stream_places(spark, name, work_dir)
     inputs = P.RunInputs(spark, tables, config)
     stream = order_stream(spark, tables, source_path, max_files_per_trigger)
     run_to_end(start(inputs, stream, places))
-    return spark.read.parquet(places.output)
+    return read(spark, places)
 
 
 def streaming_current_lines(spark: SparkSession, tables, config: C.RunConfig = C.DEFAULT_CONFIG,
@@ -145,7 +158,8 @@ def streaming_current_lines(spark: SparkSession, tables, config: C.RunConfig = C
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all order lines available now; return the accumulated line facts."""
     return _run(spark, tables, config, "streaming_current_lines", start_current_lines,
-                work_dir, source_path, max_files_per_trigger)
+                work_dir, source_path, max_files_per_trigger,
+                lambda spark, places: spark.read.parquet(places.output))
 
 
 def streaming_salesperson_totals(spark: SparkSession, tables,
@@ -168,4 +182,5 @@ def streaming_statement_append(spark: SparkSession, tables,
                                work_dir: str | None = None, source_path: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     return _run(spark, tables, config, "streaming_statement_append", start_statement_append,
-                work_dir, source_path, max_files_per_trigger)
+                work_dir, source_path, max_files_per_trigger,
+                lambda spark, places: statement_table(places).read(spark))

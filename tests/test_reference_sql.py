@@ -6,7 +6,7 @@ from conftest import assert_same_bag, data_dir, duck_for
 from sellerpulse import jobs
 from sellerpulse.functions import rules_sql
 from sellerpulse.operators import attribution_sql, tagging_sql
-from sellerpulse.plans import lines_sql, reports_sql, segments_sql
+from sellerpulse.plans import lines_sql, reports_sql, segments_sql, sell_through_sql, settlement_sql
 from sellerpulse.sources import lookups_sql, orders_sql
 
 CASES = {
@@ -62,6 +62,8 @@ CASES = {
                                    reports_sql.PRIOR_SALES_BY_SALESPERSON_SQL),
     "salesperson_period_comparison": (jobs.salesperson_period_comparison,
                                       reports_sql.SALESPERSON_PERIOD_COMPARISON_SQL),
+    "monthly_settlement": (jobs.monthly_settlement, settlement_sql.MONTHLY_SETTLEMENT_SQL),
+    "list_sell_through": (jobs.list_sell_through, sell_through_sql.LIST_SELL_THROUGH_SQL),
     "report_order": (jobs.report_order, reports_sql.REPORT_ORDER_SQL),
     "unowned_lines_report": (jobs.unowned_lines_report, reports_sql.UNOWNED_LINES_REPORT_SQL),
     "late_lines_report": (jobs.late_lines_report, reports_sql.LATE_LINES_REPORT_SQL),
@@ -93,7 +95,7 @@ def test_matches_reference_sql(spark, folder, name):
 
 SHUFFLED = ["current_period_lines", "prior_period_lines", "salesperson_scorecard",
             "attribute_by_account", "attribute_by_site_sku", "union_lines", "attach_titles",
-            "stock_class", "tag_new_dev"]
+            "stock_class", "tag_new_dev", "list_sell_through"]
 
 
 @pytest.mark.parametrize("name", SHUFFLED)

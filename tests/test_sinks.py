@@ -12,13 +12,14 @@ import golden
 from conftest import bag, data_dir
 from sellerpulse import config as C
 from sellerpulse import jobs
+from sellerpulse.plans import flows
 from sellerpulse.sinks.csv import BOM, read_csv, write_csv
-from sellerpulse.sinks.outputs import Outputs, private_statement_table
+from sellerpulse.sinks.outputs import Outputs, folder_outputs, private_statement_table
 
 
 @pytest.fixture()
 def outputs(tmp_path):
-    return Outputs(str(tmp_path / "out"), private_statement_table())
+    return folder_outputs(str(tmp_path / "out"))
 
 
 @pytest.fixture(scope="module")
@@ -59,20 +60,30 @@ def test_headerless_report_starts_with_mark_and_keeps_order(spark, tables, outpu
     assert scorecard.splitlines()[1:] == ["alice,12.0,60.0", "bob,-18.0,0.0"]
 
 
+def detail_files(outputs):
+    """The detail files there are, by name; each lies in the folder of its date."""
+    return sorted(p.rsplit("file_name=", 1)[1] for p in glob.glob(outputs.path(C.PLATFORM_DETAIL_DIR) + "/*/file_name=*"))
+
+
 def test_rerun_replaces_detail_files_of_that_date_only(spark, tables, outputs):
     jobs.write_platform_detail(spark, tables, golden.CONFIG, outputs).collect()
     other_day = dataclasses.replace(golden.CONFIG, as_of=dt.date(2024, 3, 23))
     jobs.write_platform_detail(spark, tables, other_day, outputs).collect()
     again = {r["file_name"]: r["rows"] for r in
              jobs.write_platform_detail(spark, tables, golden.CONFIG, outputs).collect()}
-    folders = sorted(os.path.basename(p) for p in glob.glob(outputs.path(C.PLATFORM_DETAIL_DIR) + "/*"))
-    assert folders == sorted(f"{p}{d}" for p in ("amazon", "ebay", "shopee", "wish")
-                             for d in ("20240322", "20240323"))
+    assert detail_files(outputs) == sorted(f"{p}{d}" for p in ("amazon", "ebay", "shopee", "wish")
+                                           for d in ("20240322", "20240323"))
+    fewer = dataclasses.replace(golden.CONFIG, platforms=("amazon", "walmart"))
+    jobs.write_platform_detail(spark, tables, fewer, outputs).collect()
+    assert detail_files(outputs) == sorted(["amazon20240322"] + [f"{p}20240323" for p in ("amazon", "ebay", "shopee", "wish")])
     assert again == {"amazon20240322": 3, "ebay20240322": 2, "shopee20240322": 2,
                      "wish20240322": 2}
 
 
-def test_statement_table_is_replaced_not_appended(spark, tables, outputs):
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_statement_table_is_replaced_not_appended(spark, tables, outputs, kind):
+    if kind == "database":
+        outputs = Outputs(outputs.root, private_statement_table())
     first = jobs.publish_statement(spark, tables, golden.CONFIG, outputs).count()
     second = jobs.replace_statement_table(spark, tables, golden.CONFIG, outputs)
     assert first == second.count() == 9
@@ -86,6 +97,30 @@ def test_daily_run_twice_gives_same_outputs(spark, tables, outputs):
     assert outputs.statement.read(spark).count() == 9
 
 
+def test_segment_file_holds_current_rows_first(spark, tables, outputs):
+    jobs.write_segment_report(spark, tables, golden.CONFIG, outputs).collect()
+    text = "".join(open(part, encoding="utf-8-sig").read() for part in _parts(outputs.path(C.SEGMENT_FILE)))
+    rows = [line.split(",") for line in text.splitlines() if not line.startswith("period_label")]
+    assert [row[0] for row in rows] == sorted((row[0] for row in rows), key=["本期", "上期"].index)
+    for period in ("本期", "上期"):
+        ranks = [int(row[2]) for row in rows if row[0] == period]
+        assert ranks == list(range(1, len(ranks) + 1)) != []
+
+
+def test_personal_statements_never_share_a_file(spark, outputs):
+    # Names made up for the test: spaces, slashes, case, other scripts, nothing at all.
+    names = ["lan ruo", "lan ruo ", "lan/ruo", "lan_ruo", "..", "", "兰若", "x" * 300, "未指定"]
+    lines = spark.createDataFrame([(name, 'a "b", c', None, "") for name in names * 2], "salesperson string, a string, b string, c string")
+    assert flows.write_personal_statements(lines, outputs, golden.CONFIG) == 18
+    files = glob.glob(outputs.path(C.PERSONAL_STATEMENT_DIR) + "/20240322/person=*")
+    assert len(files) == len(names)
+    for file in files:
+        held = read_csv(spark, file, lines.schema).collect()
+        assert len(held) == 2 and held[0] == held[1] and tuple(held[0])[1:] == ('a "b", c', None, "")
+    assert flows.write_personal_statements(lines.where("salesperson = '..'"), outputs, golden.CONFIG) == 2
+    assert len(glob.glob(outputs.path(C.PERSONAL_STATEMENT_DIR) + "/20240322/person=*")) == 1
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_report_files_hold_the_reports(spark, outputs, sample):
     folder = data_dir(sample)

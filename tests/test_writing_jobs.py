@@ -4,12 +4,14 @@ import pytest
 
 from conftest import assert_same_bag, data_dir, duck_for
 from sellerpulse import jobs
-from sellerpulse.plans import flows_sql, lines_sql, reports_sql, segments_sql
+from sellerpulse.plans import flows_sql, history_sql, lines_sql, reports_sql, segments_sql
 from sellerpulse.streaming import order_stream
 
 CASES = {
     "write_platform_detail": (jobs.write_platform_detail, flows_sql.WRITE_PLATFORM_DETAIL_SQL),
     "write_all_detail": (jobs.write_all_detail, lines_sql.ATTACH_TITLES_SQL),
+    "write_personal_statements": (jobs.write_personal_statements, flows_sql.WRITE_PERSONAL_STATEMENTS_SQL),
+    "order_history_load": (jobs.order_history_load, history_sql.ORDER_HISTORY_LOAD_SQL),
     "write_reports": (jobs.write_reports, flows_sql.WRITE_REPORTS_SQL),
     "replace_statement_table": (jobs.replace_statement_table, lines_sql.STATEMENT_PROJECTION_SQL),
     "publish_statement": (jobs.publish_statement, lines_sql.STATEMENT_PROJECTION_SQL),
