@@ -24,9 +24,10 @@ BLOCK = 16
 DIMENSIONS = 32
 #: Words in more than this share of blocks tell passages apart too little to be terms.
 MAX_BLOCK_SHARE = 0.02
-#: Candidates are this close in the latent space and then by all their terms.
-MIN_COSINE = 0.4
-MIN_TERM_COSINE = 0.2
+#: Candidates are this close in the latent space and then by all their terms.  An item shorter
+#: than a passage makes up less of it, so it need only come as close as its length allows.
+MIN_COSINE = 0.35
+MIN_TERM_COSINE = 0.18
 MIN_COMMON = 0.6
 MIN_COMMON_WITH_ANSWER = 0.5
 MIN_ANSWER_WORDS = 3
@@ -214,6 +215,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     exact = np.zeros((len(space.idf), len(queries.row)))
     np.add.at(exact, (queries.term, queries.owner), space.idf[queries.term])
     exact = queries.passages(exact)[:, asked].T.copy()
+    reach = np.sqrt(np.minimum(1.0, np.array([len(x) for x in item_numbers])[item_of] / (2 * BLOCK)))
     patterns = []
     for numbers in item_numbers:
         pattern: dict[int, int] = {}
@@ -237,13 +239,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
         begins = np.searchsorted(blocks.owner, np.arange(len(blocks.row) + 1))
         ends = begins[np.arange(len(blocks.row)) + 1 + blocks.joined()]
         for low in range(0, len(passages), 2048):
-            block, query = np.nonzero(passages[low:low + 2048] @ vectors >= min_cosine)
+            block, query = np.nonzero(passages[low:low + 2048] @ vectors >= min_cosine * reach)
             block += low
             size = ends[block] - begins[block]
             at = np.repeat(begins[block] - (np.cumsum(size) - size), size) + np.arange(size.sum())
             term, pair = blocks.term[at], np.repeat(np.arange(len(block)), size)
             dot = np.bincount(pair, exact[query[pair], term] * space.idf[term], len(block))
-            sure = dot >= MIN_TERM_COSINE * np.sqrt(norm[block])
+            sure = dot >= MIN_TERM_COSINE * reach[query] * np.sqrt(norm[block])
             yield from zip(block[sure].tolist(), item_of[query[sure]].tolist())
 
     def search(batches):

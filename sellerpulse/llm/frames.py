@@ -27,6 +27,11 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps, which stay on disk until the driver's JVM collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def broadcast_if_small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved table for broadcast if its counted rows are within the bound."""
     return F.broadcast(frame) if frame.count() <= rows else frame

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerpulse.llm.frames import annotate, map_batches, saved
+from sellerpulse.llm.frames import annotate, free_shuffles, map_batches, saved
 from sellerpulse.llm.words import Texts, mix, slices
 
 LENGTH = 50
@@ -160,12 +160,15 @@ def find_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``docs`` has doc, mark and text.
     """
-    stretches = _compared(_bucket_rows(docs, lambda texts: _stretches(texts, length)))
-    found = saved(stretches.where("repeated or mixed").select("doc", "place", "repeated"))
-    unsettled = _by_document(found.where("not repeated"))
-    partly = docs.join(unsettled, ["doc", "mark"])
-    strings = _compared(_bucket_rows(partly, lambda texts, places: _strings(texts, length, places), "places"))
-    return _by_document(found.where("repeated").select("doc", "place").union(strings.where("repeated").select("doc", "place")))
+    def settle(rows: DataFrame, keep: str) -> DataFrame:
+        found = saved(_compared(rows).where(keep).select("doc", "place", "repeated"))
+        free_shuffles(docs.sparkSession)
+        return found
+
+    found = settle(_bucket_rows(docs, lambda texts: _stretches(texts, length)), "repeated or mixed")
+    partly = docs.join(_by_document(found.where("not repeated")), ["doc", "mark"])
+    strings = settle(_bucket_rows(partly, lambda texts, places: _strings(texts, length, places), "places"), "repeated")
+    return _by_document(found.where("repeated").union(strings))
 
 
 def _by_document(found: DataFrame) -> DataFrame:

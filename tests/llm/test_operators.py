@@ -22,7 +22,7 @@ from sellerpulse.llm.shards import shard_by_size
 from sellerpulse.llm.site_lines import drop_site_boilerplate
 from sellerpulse.llm.token_counts import length_histogram
 from sellerpulse.llm.toxicity import score_categories, train_chain
-from sellerpulse.llm.urls import judge_urls
+from sellerpulse.llm.urls import judge_urls, known_label, matching_rule, with_block_chance, with_host_and_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Texts made up for the tests: missing, empty, odd white space, repeats and a very long one.
@@ -259,3 +259,29 @@ def test_benchmark_items_are_found_copied_and_reworded(spark):
     assert len(copied & found) >= 0.97 * len(copied)
     assert len(found - copied) <= 2 + 0.03 * len(copied)
     assert find_benchmark_items(docs.limit(0), items).count() == find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
+def test_url_trees_on_unseen_hosts(spark):
+    pages = with_host_and_path(spark.read.parquet(data_dir("sf0.1") + "/pages.parquet")).withColumn("_match", matching_rule(queries.URL_RULES))
+    told = pages.select("url", "host", "path", known_label(queries.URL_RULES).alias("label")).where("label is not null")
+    seen = F.pmod(F.xxhash64("host"), F.lit(2)) == 0
+    judged = with_block_chance(told.where(~seen), told.where(seen))
+    right = judged.agg(F.avg(((F.col("block_chance") > 0.5) == (F.col("label") == 1)).cast("double"))).first()[0]
+    # The rules go by language folders, which looks tell only in part.
+    assert right > 0.55
+    rest = queries.page_verdicts(spark, data_dir("sf0.1")).where("rule is null and host like '%.net'")
+    assert rest.where("verdict = 'block'").count() < 0.1 * rest.count()
+
+
+def test_benchmark_answers_and_short_copies(spark):
+    # Questions and answers made up for the test; the filler has none of their words.
+    filler = " ".join(f"plain{i % 97} filler{i % 89}" for i in range(400))
+    item = "which early river port shipped amber north before winter ice closed every harbour"
+    half = "which early river port shipped amber north"
+    docs = spark.createDataFrame([(1, f"{filler} {half} the old town of gdansk {filler}"), (2, f"{filler} {half} {filler}"),
+                                  (3, f"{filler} {item} {filler}"), (4, filler), (5, f"{filler} the old town of gdansk {filler}")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item, "old town of gdansk")], "item_id long, text string, answer string")
+    found = find_benchmark_items(docs, bench, answer="answer")
+    assert sorted(r.doc_id for r in found.collect()) == [1, 3]
+    assert [r.doc_id for r in find_benchmark_items(docs, bench).collect()] == [3]
