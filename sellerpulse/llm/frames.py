@@ -27,9 +27,16 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps, which stay on disk until the driver's JVM collects garbage."""
-    spark.sparkContext._jvm.System.gc()
+def saved_without_shuffles(frame: DataFrame) -> DataFrame:
+    """:func:`saved` for steps that shuffle much: their shuffle files go as soon as the result is stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = frame.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return saved(frame)
+    finally:
+        conf.set(setting, before)
 
 
 def broadcast_if_small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

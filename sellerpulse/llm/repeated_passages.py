@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerpulse.llm.frames import annotate, free_shuffles, map_batches, saved
+from sellerpulse.llm.frames import annotate, map_batches, saved_without_shuffles
 from sellerpulse.llm.words import Texts, mix, slices
 
 LENGTH = 50
@@ -160,20 +160,17 @@ def find_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``docs`` has doc, mark and text.
     """
-    def settle(rows: DataFrame, keep: str) -> DataFrame:
-        found = saved(_compared(rows).where(keep).select("doc", "place", "repeated"))
-        free_shuffles(docs.sparkSession)
-        return found
-
-    found = settle(_bucket_rows(docs, lambda texts: _stretches(texts, length)), "repeated or mixed")
-    partly = docs.join(_by_document(found.where("not repeated")), ["doc", "mark"])
-    strings = settle(_bucket_rows(partly, lambda texts, places: _strings(texts, length, places), "places"), "repeated")
-    return _by_document(found.where("repeated").union(strings))
-
-
-def _by_document(found: DataFrame) -> DataFrame:
-    mark = F.col("place").bitwiseAND(F.lit((1 << _MARK_BITS) - 1)).alias("mark")
-    return found.groupBy("doc", mark).agg(F.collect_list("place").alias("places"))
+    def settled(rows: DataFrame) -> DataFrame:
+        """Per document, its repeated stretches and those to compare further, once and for all."""
+        lists = [F.collect_list(F.when(wanted, F.col("place"))).alias(name) for name, wanted in (
+            ("places", F.col("repeated")), ("open", ~F.col("repeated")))]
+        mark = F.col("place").bitwiseAND(F.lit((1 << _MARK_BITS) - 1)).alias("mark")
+        return saved_without_shuffles(_compared(rows).where("repeated or mixed").groupBy("doc", mark).agg(*lists))
+
+    found = settled(_bucket_rows(docs, lambda texts: _stretches(texts, length)))
+    partly = docs.join(found.where(F.size("open") > 0).select("doc", "mark", "open"), ["doc", "mark"])
+    single = settled(_bucket_rows(partly, lambda texts, places: _strings(texts, length, places), "open"))
+    return found.union(single).groupBy("doc", "mark").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def _cut(texts: Texts, places: pa.ListArray, length: int):
