@@ -83,7 +83,8 @@ def plain_removal(rows, length=50):
     return sorted(out)
 
 
-def test_repeated_passages_equal_a_plain_search(spark):
+@pytest.mark.parametrize("crowd", [1, 64])
+def test_repeated_passages_equal_a_plain_search(spark, crowd):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(30)] + ["äö", "漢字", "a" * 40]
     sources = [" ".join(pick.choices(words, k=60)) for _ in range(6)]
@@ -98,7 +99,7 @@ def test_repeated_passages_equal_a_plain_search(spark):
     # Missing, empty, repeated rows, one id with two texts, and a long text of one passage.
     rows += [(5000, None), (5001, ""), (7, rows[9][1]), (7, rows[9][1]), (7, sources[0]), (9999, sources[0] * 300)]
     docs = spark.createDataFrame([(doc, text, "mine", 1) for doc, text in rows], "doc_id long, text string, places string, n_bytes int")
-    cut = remove_repeated_passages(docs.repartition(5))
+    cut = remove_repeated_passages(docs.repartition(5), crowd=crowd)
     assert cut.columns == ["doc_id", "text", "places", "kept", "n_bytes", "n_removed", "n_spans"]
     got = sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cut.collect())
     assert got == plain_removal(rows)
