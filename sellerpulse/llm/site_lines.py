@@ -42,9 +42,11 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "te
     Rows without a site form one site of their own.  A null text stays null, and a
     text of nothing but boilerplate becomes empty.
     """
-    found = boilerplate_lines(docs, site, text, max_page_share, min_pages).select(
-        F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    joined = docs.join(broadcast_if_small(saved(found)), F.col(site).eqNullSafe(F.col("_site")), "left")
-    kept = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_lines", F.xxhash64(line)))
-    cleaned = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    # Longer than every name in use, so no column of the rows can clash with them.
+    free = "_" * max(map(len, docs.columns))
+    found = boilerplate_lines(docs, site, text, max_page_share, min_pages).toDF(f"{free}site", f"{free}lines")
+    joined = docs.join(broadcast_if_small(saved(found)), F.col(site).eqNullSafe(F.col(f"{free}site")), "left")
+    lines = F.col(f"{free}lines")
+    kept = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains(lines, F.xxhash64(line)))
+    cleaned = F.when(lines.isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[cleaned.alias(c) if c == text else docs[c] for c in docs.columns])

@@ -207,6 +207,14 @@ def test_scores_do_not_depend_on_how_much_of_the_filter_fits(spark, docs, monkey
     assert scores() == pytest.approx(whole)
 
 
+def test_site_boilerplate_leaves_columns_of_any_name_alone(spark):
+    rows = [(i, "a", f"Menu\nline {i} of its own", i, "x", "y") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, _site long, _lines string, lines string")
+    cleaned = drop_site_boilerplate(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted(map(tuple, cleaned.collect())) == [(i, a, text.split("\n")[1], *rest) for i, a, text, *rest in rows]
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 1, 1, 5, 1023, 1024, 1025, 5000, 5000, None]
     rows = length_histogram(spark.createDataFrame([(x,) for x in lengths], "n_tokens bigint")).collect()
