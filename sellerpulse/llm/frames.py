@@ -34,7 +34,8 @@ def saved_without_shuffles(frame: DataFrame) -> DataFrame:
     before = conf.get(setting)
     conf.set(setting, "true")
     try:
-        return saved(frame)
+        # Only frames made while the setting is on follow it.
+        return saved(frame.select("*"))
     finally:
         conf.set(setting, before)
 
