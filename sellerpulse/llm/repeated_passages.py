@@ -225,7 +225,7 @@ def _unpacked(table: pa.Table, state: int, *names: str) -> list[np.ndarray]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """(doc, mark, repeated, places): the stretches of a range that an earlier document has too, and the open ones.
+    """(doc, mark, repeated, place): the stretches of a range that an earlier document has too, and the open ones.
 
     A stretch is open if other documents file other strings in its bucket.
     """
@@ -244,12 +244,7 @@ def _compare(table: pa.Table) -> pa.Table:
     settled, opened = _unpacked(table, _REPEATED), _unpacked(table, _OPEN)
     doc, mark, place = (np.concatenate([x[wanted], y, z]) for x, y, z in zip((doc, mark, place), settled, opened))
     repeated = np.concatenate([repeated[wanted], np.ones(len(settled[0]), bool), np.zeros(len(opened[0]), bool)])
-    order = np.lexsort((repeated, mark, doc))
-    doc, mark, repeated = doc[order], mark[order], repeated[order]
-    starts = np.union1d(np.union1d(_runs(doc), _runs(mark)), _runs(repeated)).astype(np.int64)
-    ends = pa.array(np.append(starts, len(doc)).astype(np.int32))
-    return pa.table({"doc": doc[starts], "mark": mark[starts], "repeated": repeated[starts],
-                     "places": pa.ListArray.from_arrays(ends, pa.array(place[order]))})
+    return pa.table({"doc": doc, "mark": mark, "repeated": repeated, "place": place})
 
 
 def find_repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
@@ -259,8 +254,8 @@ def find_repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = C
     """
     def settled(rows: DataFrame) -> DataFrame:
         """Per document, its repeated stretches and those to compare further, once and for all."""
-        told = rows.groupBy("part").applyInArrow(_compare, "doc long, mark int, repeated boolean, places array<long>")
-        lists = [F.flatten(F.collect_list(F.when(wanted, F.col("places")))).alias(name) for name, wanted in (
+        told = rows.groupBy("part").applyInArrow(_compare, "doc long, mark int, repeated boolean, place long")
+        lists = [F.collect_list(F.when(wanted, F.col("place"))).alias(name) for name, wanted in (
             ("places", F.col("repeated")), ("open", ~F.col("repeated")))]
         return saved_without_shuffles(told.groupBy("doc", "mark").agg(*lists))
 
