@@ -3,20 +3,21 @@
 The filter stores, for each n-gram of the training texts, one entry per doubling
 of its count.  Probing level after level until one is missing gives the count to
 within a factor of two; smoothed probabilities are computed from such probes.  The
-filter is built in hash ranges by many tasks and grows with the training texts; for
-scoring, as many ranges as fit are broadcast at a time.  Exact word
-counts give a unigram base line beside it.
+filter is built in hash ranges by many tasks and grows with the training texts.  It
+is broadcast if its measured size is within a bound; a larger one stays where it is,
+and each n-gram is sent once to the range that knows it.  Exact word counts give a
+unigram base line beside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from sellerpulse.llm.frames import annotate, map_batches, saved
 from sellerpulse.llm.words import LOWER_CODES, SPACES, Texts, mix, slices, window_hashes
@@ -25,8 +26,12 @@ ORDER = 2
 #: What the lower order weighs, in counts of the context; for single words it is one count per distinct word.
 SMOOTHING = 30.0
 BITS_PER_ENTRY = 10
-#: Ranges of the filter are broadcast together up to this size; a larger filter takes several passes over the texts.
+#: The filter is broadcast up to this size; of a larger one, every range answers for its own n-grams.
 MAX_FILTER_BYTES = 256 << 20
+#: Texts that ask a larger filter do so in pieces of about so many bytes.
+PIECE_BYTES = 4 << 20
+#: One task answers about so many bytes of n-gram keys; a range that is asked for more answers in several tasks.
+ASKED_BYTES = 64 << 20
 #: Exact counts of at most so many frequent words are broadcast; all others are joined.
 FREQUENT_WORDS = 1 << 19
 _KEYS_AT_ONCE = 2_000_000
@@ -90,6 +95,29 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The hash range of each key."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash ranges that sorted keys fall into, and the places where one ends and the next begins."""
+    part = _part_of(keys, parts)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    return part[starts], np.append(starts, len(part))
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The runs of values between the cuts, each as one binary value."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column, kind) -> np.ndarray:
+    """All values of a column made by :func:`_packed`, in order."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
+
+
 def _places(keys: np.ndarray, level: int, start, size) -> tuple[np.ndarray, np.ndarray]:
     """The filter word of each entry and its four bits there."""
     entry = mix(keys + np.uint64(level * _LEVEL % 2 ** 64))
@@ -110,7 +138,7 @@ class FrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """How many entries each key has; 0 if it was never counted (but for rare errors) or its range is not held."""
         parts = len(self.starts) - 1
-        part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        part = _part_of(keys, parts)
         start, size = self.starts[part], (self.starts[part + 1] - self.starts[part])
         level, alive = np.zeros(len(keys), np.int64), np.flatnonzero(size > 0)
         while len(alive):
@@ -150,31 +178,26 @@ def log_probability(row: np.ndarray, levels: np.ndarray, begin: np.ndarray, tota
     return np.log10(chance)
 
 
-def train_filter(texts: DataFrame, total: int, order: int = ORDER) -> Iterator[tuple[FrequencyFilter, bool]]:
+def train_filter(texts: DataFrame, total: int, order: int = ORDER) -> tuple[DataFrame, int]:
     """Count all n-grams of the texts and build the filter, one hash range per task.
 
-    Gives the filter in runs of ranges of at most ``MAX_FILTER_BYTES``, and whether each run is the last.
+    Gives the table (part, words) of the ranges that hold any n-gram, and the number of ranges.
     """
     parts = max(8, -(-total * order // _KEYS_AT_ONCE))
 
     def count(batches):
-        edges = (np.arange(1, parts) * 2.0 ** 32 / parts)
-        edges = np.ceil(edges).astype(np.uint64) << np.uint64(32)
-
         def make(part: Texts):
             row, keys = tokens(part)
             return np.concatenate([ngrams(row, keys, n) for n in range(1, order + 1)])
 
         for keys, counts in _gathered(batches, make):
-            cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+            part, cuts = _by_part(keys, parts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(parts)), pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                [pa.array(part), _packed(keys, cuts), _packed(counts.astype(np.uint32), cuts)],
                 names=["part", "keys", "counts"])
 
     def build(table: pa.Table) -> pa.Table:
-        keys, counts = _distinct(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]),
-                                 np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]).astype(np.int64))
+        keys, counts = _distinct(_unpacked(table["keys"], np.uint64), _unpacked(table["counts"], np.uint32).astype(np.int64))
         levels = np.frexp(counts)[1]
         size = int(levels.sum()) * BITS_PER_ENTRY // 64 + 1
         words = np.zeros(size, np.uint64)
@@ -183,47 +206,77 @@ def train_filter(texts: DataFrame, total: int, order: int = ORDER) -> Iterator[t
         return pa.table({"part": table["part"][:1], "words": pa.array([words.tobytes()], pa.binary())})
 
     counted = map_batches(texts, count, "part bigint, keys binary, counts binary")
-    built = saved(counted.groupBy("part").applyInArrow(build, "part bigint, words binary"))
-    sizes = np.zeros(parts, np.int64)
-    for part, size in built.select("part", F.octet_length("words")).collect():
-        sizes[part] = size
-    low = 0
-    while low < parts:
-        high = max(low + 1, int(np.searchsorted(np.cumsum(sizes[low:]), MAX_FILTER_BYTES, "right")) + low)
-        table = built.where(F.col("part").between(low, high - 1)).toArrow()
-        words = [np.zeros(0, np.uint64)] * parts
-        for part, value in zip(table["part"].to_pylist(), table["words"]):
-            words[part] = np.frombuffer(value.as_buffer(), np.uint64)
-        yield FrequencyFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]).astype(np.uint64)), high == parts
-        low = high
-
-
-def _all_levels(filter_: FrequencyFilter, row: np.ndarray, keys: np.ndarray, order: int, earlier: pa.Array) -> np.ndarray:
-    """The levels found in this run of ranges and in the earlier ones."""
-    levels = filter_.ngram_levels(row, keys, order)
-    _, _, told = next(slices(earlier, 1 << 62))
-    return levels + told.data.reshape(-1, order) if len(told.data) else levels
-
-
-def _add_levels(source: DataFrame, filter_: FrequencyFilter, order: int) -> DataFrame:
-    """The texts with their ``levels`` so far, packed as one byte per token and order."""
-    shared = source.sparkSession.sparkContext.broadcast(filter_)
+    return saved(counted.groupBy("part").applyInArrow(build, "part bigint, words binary")), parts
 
-    def prepare():
-        held = shared.value
 
-        def work(texts: Texts, earlier: pa.Array):
-            row, keys = tokens(texts)
-            levels = _all_levels(held, row, keys, order, earlier)
-            ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))) * order
-            return [pa.BinaryArray.from_buffers(pa.binary(), len(texts), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(levels))])]
+def load_filter(ranges: DataFrame, parts: int) -> FrequencyFilter:
+    """The filter with the given ranges of :func:`train_filter`, in this process."""
+    table = ranges.toArrow()
+    words = [np.zeros(0, np.uint64)] * parts
+    for part, value in zip(table["part"].to_pylist(), table["words"]):
+        words[part] = np.frombuffer(value.as_buffer(), np.uint64)
+    return FrequencyFilter(np.concatenate(words), np.cumsum([0, *map(len, words)]).astype(np.uint64))
 
-        return work
 
-    out = saved(annotate(source, "text", "levels binary", prepare, ["doc_id", "digest", "text"], beside="levels"))
-    shared.destroy()
-    return out
+def _asked(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each token, the distinct n-grams, and which of them end at each token, by order."""
+    row, keys = tokens(texts)
+    each, which = np.unique(np.concatenate([ngrams(row, keys, n) for n in range(1, order + 1)]), return_inverse=True)
+    return row, each, which.reshape(order, -1).T
+
+
+def ask_ranges(source: DataFrame, ranges: DataFrame, parts: int, order: int) -> DataFrame:
+    """Append ``levels`` to (doc_id, digest, text): one byte per token and order, in order.
+
+    Texts are packed into pieces.  A piece asks each range once for all of its distinct
+    n-grams there, so what is sent grows with the texts, whatever the filter's size.
+    """
+    kept = source.schema
+
+    def pack(batches):
+        for batch in batches:
+            for at, to, _ in slices(batch.column(batch.schema.get_field_index("text")), PIECE_BYTES):
+                rows = pa.StructArray.from_arrays([c.slice(at, to - at) for c in batch.columns], fields=list(batch.schema))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, to - at], pa.int32()), rows)], names=["rows"])
+
+    def texts_of(rows: pa.StructArray) -> Texts:
+        return next(slices(rows.field("text"), 1 << 62))[2]
+
+    def ask(batches):
+        for batch in batches:
+            for piece, rows in zip(batch.column(0), batch.column(1)):
+                keys = _asked(texts_of(rows.values), order)[1]
+                part, cuts = _by_part(keys, parts)
+                yield pa.RecordBatch.from_arrays([pa.array([piece.as_py()] * len(part), pa.int64()), pa.array(part), _packed(keys, cuts)],
+                                                 names=["piece", "part", "keys"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        keys, words = _unpacked(asked["keys"], np.uint64), _unpacked(held["words"], np.uint64)
+        levels = FrequencyFilter(words, np.array([0, len(words)], np.uint64)).levels(keys)
+        cuts = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in asked["keys"])])
+        return pa.table({"piece": asked["piece"], "part": asked["part"], "levels": _packed(levels, cuts)})
+
+    def unpack(batches):
+        for batch in batches:
+            for rows, told in zip(batch.column(0), batch.column(1)):
+                texts = texts_of(rows.values)
+                row, _, which = _asked(texts, order)
+                levels = _unpacked(told.values, np.uint8)[which]  # keys and ranges have the same order
+                cuts = np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))) * order
+                yield pa.RecordBatch.from_arrays([*rows.values.flatten(), _packed(levels.reshape(-1), cuts)],
+                                                 names=[*kept.names, "levels"])
+
+    packed = map_batches(source, pack, StructType().add("rows", ArrayType(kept)))
+    packed = saved(packed.select(F.monotonically_increasing_id().alias("piece"), "rows"))
+    asked = saved(map_batches(packed, ask, "piece bigint, part bigint, keys binary"))
+    most = asked.groupBy("part").agg(F.sum(F.octet_length("keys")).alias("size")).agg(F.max("size")).first()[0] or 0
+    turns = most // ASKED_BYTES + 1
+    held = ranges.select("part", "words", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+    told = (asked.withColumn("turn", F.pmod(F.hash("piece"), F.lit(turns))).groupBy("part", "turn")
+            .cogroup(held.groupBy("part", "turn")).applyInArrow(answer, "piece bigint, part bigint, levels binary")
+            .groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("told")))
+    whole = packed.join(told, "piece").select("rows", F.col("told.levels").alias("told"))
+    return map_batches(whole, unpack, StructType([*kept.fields, StructField("levels", BinaryType())]))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -249,22 +302,25 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         least = x["step"]
     # Arrow tables, not rows: the driver holds a few bytes per word and the filter once.
     frequent = counts.where(step >= F.lit(float(least))).toArrow().sort_by("word")
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text).cast("string").alias("text")).select(
-        "doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"), F.expr("X''").alias("levels"))
-    begin = np.zeros(order, np.uint8)
-    for part, last in train_filter(learnt, total, order):
-        begin = begin + part.ngram_levels(np.zeros(order, np.int64), np.full(order, END), order)[-1]
-        if not last:
-            source = _add_levels(source, part, order)
-    shared = docs.sparkSession.sparkContext.broadcast((part, frequent["word"].to_numpy(), frequent["count"].to_numpy()))
+    source = docs.select(F.col(id_column).alias("doc_id"), F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")))).alias("digest"),
+                         F.col(text).cast("string").alias("text"))
+    ranges, parts = train_filter(learnt, total, order)
+    ends = np.concatenate([ngrams(np.zeros(order, np.int64), np.full(order, END), n)[-1:] for n in range(1, order + 1)])
+    fits = (ranges.agg(F.sum(F.octet_length("words"))).first()[0] or 0) <= MAX_FILTER_BYTES
+    filter_ = load_filter(ranges if fits else ranges.where(F.col("part").isin(_part_of(ends, parts).tolist())), parts)
+    begin = filter_.levels(ends)
+    if not fits:
+        source = ask_ranges(source, ranges, parts, order)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (filter_ if fits else None, frequent["word"].to_numpy(), frequent["count"].to_numpy()))
     scale = np.log10(total + distinct + 1)
 
     def prepare():
         filter_, words, seen = shared.value
 
-        def work(texts: Texts, earlier: pa.Array):
+        def work(texts: Texts, told: pa.Array | None = None):
             row, keys = tokens(texts)
-            levels = _all_levels(filter_, row, keys, order, earlier)
+            levels = filter_.ngram_levels(row, keys, order) if told is None else _unpacked(told, np.uint8).reshape(-1, order)
             each, which = np.unique(keys.view(np.int64), return_inverse=True)
             at = np.minimum(np.searchsorted(words, each), max(len(words) - 1, 0))
             found = words[at] == each if len(words) else np.zeros(len(each), bool)
@@ -280,7 +336,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         return work
 
     scored = saved(annotate(source, "text", "n_tokens bigint, frequent bigint, base double, score double, rare array<bigint>",
-                            prepare, ["doc_id", "digest"], beside="levels"))
+                            prepare, ["doc_id", "digest"], beside=None if fits else "levels"))
     # Copies of a text have the same rare words: count them once per text.
     rare = (scored.where(F.size("rare") > 0).groupBy("digest").agg(F.first("rare").alias("rare"))
             .select("digest", F.explode("rare").alias("word")).groupBy("digest", "word").agg(F.count("*").alias("n")))

@@ -196,15 +196,41 @@ def test_language_model_base_line_is_exact_and_beaten(spark, monkeypatch):
     assert all(r["n_known"] == 0 and r["score"] <= 0 for r in nothing)
 
 
-def test_scores_do_not_depend_on_how_much_of_the_filter_fits(spark, docs, monkeypatch):
-    def scores():
-        return {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs.where("doc_id % 7 <> 2")).collect()}
-
-    whole = scores()
-    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", 40_000)
-    runs = [part for part, _ in language_model.train_filter(docs.select("text"), 100_000)]
-    assert len(runs) > 1 and all(part.words.nbytes <= 40_000 for part in runs)
-    assert scores() == pytest.approx(whole)
+def test_scores_are_equal_whether_the_filter_is_broadcast_or_asked(spark, docs, monkeypatch):
+    def scores(of):
+        return {r["doc_id"]: r["score"] for r in language_model.score_texts(of, docs.where("doc_id % 7 <> 2")).collect()}
+
+    odd = docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(-1, None), (-2, ""), (-3, "never seen before"), (-4, "one long text " * 100_000)], "doc_id long, text string"))
+    whole = scores(odd)
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", 0)
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 40_000)
+    monkeypatch.setattr(language_model, "ASKED_BYTES", 100_000)  # so that ranges answer in several tasks
+    assert scores(odd) == pytest.approx(whole)
+    assert scores(odd.limit(0)) == {}
+
+
+def test_scores_equal_a_plain_bigram_model(spark, docs):
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    texts = {r["doc_id"]: WORD.findall((r["text"] or "").translate(lower)) + ["\n"] for r in docs.collect()}
+    ones, twos = Counter(), Counter()
+    for words in texts.values():
+        ones.update(words)
+        twos.update(zip(["\n", *words], words))
+    total, distinct = sum(ones.values()), len(ones)
+
+    def known(count):  # a count as the filter tells it: the middle of its doubling
+        return 0.75 * 2 ** count.bit_length() - 0.5 if count else 0.0
+
+    def chance(before, word):
+        alone = (min(known(ones[word]), total) + 1) / (total + distinct + 1)
+        context = known(ones[before])
+        return (min(known(twos[before, word]), context) + language_model.SMOOTHING * alone) / (context + language_model.SMOOTHING)
+
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs).collect()}
+    plain = {i: sum(math.log10(chance(a, b)) for a, b in zip(["\n", *words], words)) for i, words in texts.items()}
+    # The filter may take a count for twice as high, which happens to few n-grams.
+    assert found == pytest.approx(plain, rel=0.02, abs=0.5)
 
 
 def test_site_boilerplate_leaves_columns_of_any_name_alone(spark):
