@@ -10,6 +10,7 @@ subsequence covers most of it, or half of it along with its answer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ MIN_TERM_COSINE = 0.18
 MIN_COMMON = 0.6
 MIN_COMMON_WITH_ANSWER = 0.5
 MIN_ANSWER_WORDS = 3
+#: Items are searched for in blocks of about so many bytes of text, as every task holds a whole block.
+ITEM_BYTES = 128 << 10
 
 
 @dataclass
@@ -193,12 +196,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     ``common`` is the largest share of the item's words that stand in the document in
     the same order, close together.  Case and punctuation don't count.  From half on, an
     item also counts as found if its ``answer`` (three words or more) stands there whole.
-    The benchmark is the query set and is held by every task; items without words find
-    nothing, nor do null or empty documents.
+    A document that is repeated with its id counts once.  The benchmark is the query set:
+    it is searched for in blocks of bounded size, each against all documents.  Items without
+    words find nothing, nor do null or empty documents.
     """
-    columns = [F.col(item_id).cast("long"), F.col(item_text).cast("string"),
-               (F.col(answer) if answer else F.lit(None)).cast("string")]
-    items = sorted((tuple(x) for x in benchmark.select(*columns).distinct().collect() if x[0] is not None), key=repr)
+    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("string").alias("text"),
+                             (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")).where("id is not null").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
+    blocks = size // ITEM_BYTES + 1
+    block = F.pmod(F.xxhash64("id", "text", "answer"), F.lit(blocks))
+    found = [_find_block(docs, items.where(block == k), id_column, text, min_cosine, min_common) for k in range(blocks)]
+    # An id with several texts may stand in several blocks.
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("common").alias("common"))
+
+
+def _find_block(docs: DataFrame, benchmark: DataFrame, id_column: str, text: str, min_cosine: float, min_common: float) -> DataFrame:
+    """The items (id, text, answer) of one block found in each document; a pair may come more than once."""
+    items = sorted(map(tuple, benchmark.collect()), key=repr)
     item_words, answers = _texts_of([x[1] for x in items]), _texts_of([x[2] for x in items])
     terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *item_words, *answers]))
     schema = "doc_id bigint, item_id bigint, common double"
@@ -265,4 +279,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
                     [ids.take(pa.array([r for r, _ in best])), pa.array([items[i][0] for _, i in best], pa.int64()),
                      pa.array(list(best.values()))], names=["doc_id", "item_id", "common"])
 
-    return map_batches(texts, search, schema).groupBy("doc_id", "item_id").agg(F.max("common").alias("common"))
+    return map_batches(texts, search, schema)

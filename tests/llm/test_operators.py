@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from sellerpulse.llm import language_model, near_duplicates, queries
+from sellerpulse.llm import decontamination, language_model, near_duplicates, queries
 from sellerpulse.llm.decontamination import find_benchmark_items
 from sellerpulse.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from sellerpulse.llm.pieces import encode_texts
@@ -295,6 +295,21 @@ def test_benchmark_items_are_found_copied_and_reworded(spark):
     assert find_benchmark_items(docs.limit(0), items).count() == find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_any_number_of_blocks(spark, docs, monkeypatch):
+    items = spark.read.parquet(data_dir("sf0.001") + "/benchmark.parquet").select("item_id", "text")
+    texts = {r["item_id"]: r["text"] for r in items.collect()}
+    filler = " ".join(f"plain{i % 97} filler{i % 89}" for i in range(200))
+    planted = spark.createDataFrame([(-i - 1, f"{filler} {t} {filler}") for i, t in texts.items()], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 4_000)
+    # One id with two texts, and rows without an id or a text.
+    odd = spark.createDataFrame([(0, "an item of other words under an id that is taken"), (None, "no id"), (10_000, None)],
+                                "item_id long, text string")
+    rows = find_benchmark_items(docs.select("doc_id", "text").union(planted), items.union(odd)).collect()
+    pairs = [(r["doc_id"], r["item_id"]) for r in rows]
+    assert len(pairs) == len(set(pairs))
+    assert {(-i - 1, i) for i in texts} <= set(pairs)
+
+
 def test_url_trees_on_unseen_hosts(spark):
     pages = with_host_and_path(spark.read.parquet(data_dir("sf0.1") + "/pages.parquet")).withColumn("_match", matching_rule(queries.URL_RULES))
     told = pages.select("url", "host", "path", known_label(queries.URL_RULES).alias("label")).where("label is not null")
