@@ -5,8 +5,9 @@ character of the header (the same leading bytes).  A file without a header
 carries the mark on its first value instead.  Quotes are doubled, surrounding spaces are kept,
 a null is an empty field and an empty text is ``""``.
 
-Every output is a folder of part files, one per task, so a detail file of any
-size is written in parallel.
+Every output is a folder of part files, so a detail file of any size is written in
+parallel.  Quoted values may hold line breaks, so a reader takes each part file whole:
+a part ends after ``ROWS_PER_FILE`` rows, and the task goes on with the next.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+ROWS_PER_FILE = 200_000
 BOM = "﻿"
 # Read-side marker for "no characters at all", so that an unquoted empty field
 # is null while a quoted empty field stays an empty text.
@@ -56,7 +58,7 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = True, partition_by=
     observation = Observation()
     out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite").options(**_COMMON).option("header", str(header).lower()).option(
-        "partitionOverwriteMode", "static")
+        "partitionOverwriteMode", "static").option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -7,13 +7,14 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import golden
 from conftest import bag, data_dir
 from sellerpulse import config as C
 from sellerpulse import jobs
 from sellerpulse.plans import flows
-from sellerpulse.sinks.csv import BOM, read_csv, write_csv
+from sellerpulse.sinks.csv import BOM, ROWS_PER_FILE, read_csv, write_csv
 from sellerpulse.sinks.outputs import Outputs, folder_outputs, private_statement_table
 
 
@@ -47,6 +48,16 @@ def test_csv_round_trip_keeps_text_nulls_and_spaces(spark, tmp_path):
     assert first.startswith(BOM.encode("utf-8") + b"a,b,c")
 
 
+def test_large_outputs_are_cut_into_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(0, 2 * ROWS_PER_FILE + 1, 1, 1).select(F.col("id").cast("string").alias("a"), F.lit("x\ny").alias("b"))
+    assert write_csv(rows, str(tmp_path / "whole")) == rows.count()
+    assert write_csv(rows, str(tmp_path / "bare"), header=False, sort_by=["a"]) == rows.count()
+    for name, header in (("whole", True), ("bare", False)):
+        assert len(glob.glob(str(tmp_path / name / "*.csv"))) >= 3
+        back = read_csv(spark, str(tmp_path / name), rows.schema, header=header)
+        assert back.exceptAll(rows).isEmpty() and back.count() == rows.count()
+
+
 def test_headerless_report_starts_with_mark_and_keeps_order(spark, tables, outputs):
     files = {r["file_name"]: r for r in jobs.write_reports(spark, tables, golden.CONFIG, outputs).collect()}
     assert files[C.STOCK_CLASS_REPORT_FILE]["has_header"] is False
