@@ -249,8 +249,15 @@ def union_all(frames) -> DataFrame:
 
 def repeated_lines_report(orders: DataFrame, table_name: str) -> DataFrame:
     """Stored lines that are equal in every column, per platform: how many, and the
-    revenue and profit of the copies beyond the first.  ``orders`` is unparsed text."""
-    lines = orders.groupBy(*C.ORDER_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    revenue and profit of the copies beyond the first.  ``orders`` is unparsed text.
+
+    Lines are told apart by a SHA-256 digest of all columns.  They are dealt out by it before
+    they are counted: few have copies, so counting ahead would only keep each line in memory."""
+    # With its length before it, no value can run into the next or pass for a missing one.
+    values = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in C.ORDER_COLUMNS]
+    line = F.unhex(F.sha2(F.concat(*values), 256)).alias("line")
+    short = orders.select(line, "platform", "order_type", "revenue", "profit").repartition("line")
+    lines = short.groupBy(*short.columns).agg(F.count("*").alias("copies")).where("copies > 1")
     extra = F.col("copies") - 1
     revenue = rules.zero_refund_revenue(F.col("order_type"), parse_money(F.col("revenue")))
 

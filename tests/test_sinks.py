@@ -14,6 +14,7 @@ from conftest import bag, data_dir
 from sellerpulse import config as C
 from sellerpulse import jobs
 from sellerpulse.plans import flows
+from sellerpulse.plans.reports import repeated_lines_report
 from sellerpulse.sinks.csv import BOM, ROWS_PER_FILE, read_csv, write_csv
 from sellerpulse.sinks.outputs import Outputs, folder_outputs, private_statement_table
 
@@ -189,6 +190,23 @@ def test_repeated_lines_are_counted_in_full(spark, tmp_path):
     assert found == [("instant_order", "ebay", 2, 3, 5.0, -3.0), ("last_order", "ebay", 2, 3, 5.0, -3.0)]
 
 
+def test_repeated_lines_are_told_apart_by_every_column(spark):
+    texts = [("x", None), (None, "x"), ("x1:y", "z"), ("x", "1:yz"), ("", None), (None, None), ("-", None)]
+    rows = [tuple({"site": a, "account": b}.get(c, "x") for c in C.ORDER_COLUMNS) for a, b in texts]
+    orders = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in C.ORDER_COLUMNS))
+    assert repeated_lines_report(orders, "t").collect() == []
+    assert [r["extra_copies"] for r in repeated_lines_report(orders.union(orders), "t").collect()] == [len(texts)]
+
+
+def test_repeated_lines_are_counted_by_short_keys(spark):
+    plan = jobs.repeated_lines_report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[line" in line]
+    assert grouped and not any("warehouse" in line or "item_id" in line for line in grouped)
+    # Nothing is held in memory between the scan and the first exchange.
+    scanned = plan.split("Exchange hashpartitioning(line")
+    assert len(scanned) == 3 and not any("Aggregate" in part.split("FileScan")[0] for part in scanned[1:])
+
+
 def test_scans_read_only_what_a_report_needs(spark):
     plan = jobs.fba_flag(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
