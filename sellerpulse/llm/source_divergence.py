@@ -30,7 +30,10 @@ _TERM_BYTES = bytes(byte if byte >= 128 else ord(chr(byte).lower()) if chr(byte)
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences and documents per source, counted batch by batch."""
+    """(lang, source, term, n, docs): occurrences and documents per source, counted batch by batch.
+
+    All rows of a term come to one task, so what follows can look at the term as a whole.
+    """
     def run(batches):
         for batch in batches:
             terms, holders = defaultdict(Counter), defaultdict(Counter)
@@ -47,7 +50,8 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     partial = map_batches(docs.select("lang", "source", "text"), run,
                           "lang string, source string, term string, n long, docs long")
-    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return partial.repartition("term", "lang").groupBy("term", "lang", "source").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def shares(counts: np.ndarray, total: int) -> np.ndarray:
@@ -124,14 +128,16 @@ def compare_sources(kept: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def typical_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """(lang, source, item, value): terms a source uses more than its language does."""
-    lang_terms = kept.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    """(lang, source, item, value): terms a source uses more than its language does.
+
+    ``kept`` has each term's count in the source, ``n``, and in the language, ``lang_n``.
+    """
     lang_totals = groups.groupBy("lang").agg((F.sum("words") + F.first("terms")).alias("lang_total"))
 
     def share(count: str, total: str):
         return F.expr(f"1 + cast({SCALE} as decimal(18,0)) * ({count} + 1) div {total}").cast("long")
 
-    compared = (kept.join(lang_terms, ["lang", "term"]).join(groups, ["lang", "source"]).join(lang_totals, "lang")
+    compared = (kept.join(groups, ["lang", "source"]).join(lang_totals, "lang")
                 .select("lang", "source", F.col("term").alias("item"),
                         share("n", "total").alias("p"), share("lang_n", "lang_total").alias("q")))
     return compared.where("p > q").selectExpr("lang", "source", "item", "(p - q) * (p - q) div q as value")
@@ -147,9 +153,9 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.  Repeated rows count each time.
     """
     filled = docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counts = saved(count_terms(filled))
-    vocabulary = counts.groupBy("lang", "term").agg(F.sum("docs").alias("holders")).where(F.col("holders") >= MIN_DOCUMENTS)
-    kept = saved(counts.join(vocabulary, ["lang", "term"]).select("lang", "source", "term", "n"))
+    term = Window.partitionBy("term", "lang")
+    counts = count_terms(filled).withColumns({"holders": F.sum("docs").over(term), "lang_n": F.sum("n").over(term)})
+    kept = saved(counts.where(F.col("holders") >= MIN_DOCUMENTS).select("lang", "source", "term", "n", "lang_n"))
     words = kept.groupBy("lang", "source").agg(F.sum("n").alias("words"))
     terms = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"))
     groups = saved(filled.select("lang", "source").distinct().join(words, ["lang", "source"], "left").join(terms, "lang", "left")

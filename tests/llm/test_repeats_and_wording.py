@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sellerpulse.llm.periodic_runs import collapse_runs, lyndon_lengths, text_runs
 from sellerpulse.llm.repeated_passages import remove_repeated_passages
-from sellerpulse.llm.source_divergence import audit_sources, shares
+from sellerpulse.llm.source_divergence import audit_sources, count_terms, shares
 from sellerpulse.llm.words import slices
 
 
@@ -151,6 +152,13 @@ def test_source_wording_equals_a_plain_count(spark):
     assert audit_sources(docs.limit(0)).collect() == []
 
 
+def test_rows_of_a_term_meet_in_one_task(spark):
+    docs = spark.createDataFrame([("en", "a", "one two"), ("en", "b", "one")], "lang string, source string, text string")
+    holders = count_terms(docs).groupBy("lang", "term").agg(F.sum("docs").alias("holders"))
+    assert holders._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(row) for row in holders.collect()} == {("en", "one", 2), ("en", "two", 1)}
+
+
 def test_shares_do_not_overflow():
     held = [0, 5, 10**14, 3 * 10**15]
     assert shares(np.array(held), 4 * 10**15).tolist() == [1 + 10**9 * (n + 1) // (4 * 10**15) for n in held]
