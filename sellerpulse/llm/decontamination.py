@@ -74,14 +74,18 @@ class Blocks:
 def _common(pattern: dict[int, int], full: int, words: list[int]) -> int:
     """Length of the longest common subsequence, a word at a time on the bits of an integer."""
     state = full
-    for word in words:
-        hits = pattern.get(word)
-        if hits:
-            low = state & hits
-            state = ((state + low) | (state - low)) & full
+    for hits in filter(None, map(pattern.get, words)):
+        low = state & hits
+        state = ((state + low) | (state - low)) & full
     return full.bit_count() - state.bit_count()
 
 
+def _single_at_least(bounds: np.ndarray) -> np.ndarray:
+    """The smallest single-precision numbers that reach the bounds: quick to compare with, and as strict."""
+    single = bounds.astype(np.float32)
+    return np.where(single < bounds, np.nextafter(single, np.float32(np.inf)), single)
+
+
 def _contains(words: list[int], answer: list[int]) -> bool:
     n = len(answer)
     return any(words[i] == answer[0] and words[i:i + n] == answer for i in range(len(words) - n + 1))
@@ -228,8 +232,10 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, id_column: str, text: str
     vectors, item_of = np.ascontiguousarray(queries.passages(queries.project(space.axes))[:, asked]), queries.row[asked]
     exact = np.zeros((len(space.idf), len(queries.row)))
     np.add.at(exact, (queries.term, queries.owner), space.idf[queries.term])
-    exact = queries.passages(exact)[:, asked].T.copy()
+    # By term, then query: a passage is compared with many queries, and all of them read the rows of its few terms.
+    exact = (queries.passages(exact)[:, asked] * space.idf[:, None]).ravel()
     reach = np.sqrt(np.minimum(1.0, np.array([len(x) for x in item_numbers])[item_of] / (2 * BLOCK)))
+    least = _single_at_least(min_cosine * reach)
     patterns = []
     for numbers in item_numbers:
         pattern: dict[int, int] = {}
@@ -240,7 +246,7 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, id_column: str, text: str
 
     def share(item: int, near: np.ndarray) -> float:
         pattern, everything, size = patterns[item]
-        common = _common(pattern, everything, near[near > 0].tolist()) / size
+        common = _common(pattern, everything, near.tolist()) / size
         told = (common >= MIN_COMMON_WITH_ANSWER and len(wanted[item]) >= MIN_ANSWER_WORDS
                 and _contains(near.tolist(), wanted[item]))
         return common if common >= min_common or told else 0.0
@@ -253,12 +259,13 @@ def _find_block(docs: DataFrame, benchmark: DataFrame, id_column: str, text: str
         begins = np.searchsorted(blocks.owner, np.arange(len(blocks.row) + 1))
         ends = begins[np.arange(len(blocks.row)) + 1 + blocks.joined()]
         for low in range(0, len(passages), 2048):
-            block, query = np.nonzero(passages[low:low + 2048] @ vectors >= min_cosine * reach)
+            near = np.flatnonzero(passages[low:low + 2048] @ vectors >= least)
+            block, query = np.divmod(near, len(least))
             block += low
             size = ends[block] - begins[block]
             at = np.repeat(begins[block] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            term, pair = blocks.term[at], np.repeat(np.arange(len(block)), size)
-            dot = np.bincount(pair, exact[query[pair], term] * space.idf[term], len(block))
+            weights = exact[blocks.term[at] * len(least) + np.repeat(query, size)]
+            dot = np.bincount(np.repeat(np.arange(len(block)), size), weights, len(block))
             sure = dot >= MIN_TERM_COSINE * reach[query] * np.sqrt(norm[block])
             yield from zip(block[sure].tolist(), item_of[query[sure]].tolist())
 

@@ -8,13 +8,14 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from sellerpulse.llm import decontamination, language_model, near_duplicates, queries
-from sellerpulse.llm.decontamination import find_benchmark_items
+from sellerpulse.llm.decontamination import _single_at_least, find_benchmark_items
 from sellerpulse.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from sellerpulse.llm.pieces import encode_texts
 from sellerpulse.llm.quality import judge_quality, train_line_field
@@ -334,3 +335,10 @@ def test_benchmark_answers_and_short_copies(spark):
     found = find_benchmark_items(docs, bench, answer="answer")
     assert sorted(r.doc_id for r in found.collect()) == [1, 3]
     assert [r.doc_id for r in find_benchmark_items(docs, bench).collect()] == [3]
+
+
+def test_single_precision_bounds_are_as_strict_as_the_double_ones():
+    bounds = np.random.default_rng(3).random(1000)
+    single = _single_at_least(bounds)
+    assert single.dtype == np.float32
+    assert (single >= bounds).all() and (np.nextafter(single, np.float32(-1)) < bounds).all()
